@@ -91,10 +91,12 @@ def position_cut(position: Column, n: int, fractions: Sequence[float]) -> Column
     ``fractions`` are the inner cut points r_1 < ... < r_(k-1) of [0, 1].
     """
     import math
+    from fractions import Fraction
 
     out = F.lit(0)
     for r in fractions:
-        out = out + F.when(position >= F.lit(int(math.floor(r * n))), 1).otherwise(0)
+        start = int(math.floor(Fraction(str(r)) * n))
+        out = out + F.when(position >= F.lit(start), 1).otherwise(0)
     return out.cast("int")
 
 
