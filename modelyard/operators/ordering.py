@@ -100,6 +100,14 @@ def position_cut(position: Column, n: int, fractions: Sequence[float]) -> Column
     return out.cast("int")
 
 
+def equal_slices(position: Column, n: int, k: int) -> Column:
+    """Slice c of k holding positions [floor(c n / k), floor((c + 1) n / k)), in integers."""
+    out = F.lit(0)
+    for c in range(1, k):
+        out = out + F.when(position >= F.lit((c * n) // k), 1).otherwise(0)
+    return out.cast("int")
+
+
 def exact_quantiles(long_df: DataFrame, value: str, probs: Sequence[float],
                     by: Sequence[str] = ()) -> DataFrame:
     """Linear-interpolation quantiles at position ``p (count - 1)`` per group.

@@ -62,3 +62,77 @@ def ensure_parent(path: str) -> None:
     local = local_path(path)
     if "://" not in local:
         os.makedirs(os.path.dirname(local) or ".", exist_ok=True)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def fs_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def fs_read_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small text file on any Hadoop filesystem, or None if absent."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
+def fs_write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file: to a temporary name, then renamed into place.
+
+    The target must not exist yet, so readers never see it half written and
+    nothing is overwritten.
+    """
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    if fs.exists(p):
+        raise FileExistsError(path)
+    tmp = jvm.org.apache.hadoop.fs.Path(path + f".tmp-{uuid.uuid4().hex[:8]}")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, p):
+        raise FileExistsError(path)
+
+
+def latest_version(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    """Highest numbered pointer file under ``folder`` and its text (0, None if none)."""
+    names = [n for n in fs_list(spark, folder) if n.isdigit()]
+    if not names:
+        return 0, None
+    top = max(names, key=int)
+    return int(top), fs_read_text(spark, f"{folder.rstrip('/')}/{top}")
+
+
+def publish_version(spark: SparkSession, folder: str, text: str) -> int:
+    """Add the next numbered pointer file under ``folder`` holding ``text``."""
+    seq, _ = latest_version(spark, folder)
+    fs_write_text(spark, f"{folder.rstrip('/')}/{seq + 1:010d}", text)
+    return seq + 1
+
+
+def fs_list(spark: SparkSession, path: str) -> list[str]:
+    """Names directly under ``path`` (empty if it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
