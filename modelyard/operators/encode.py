@@ -106,11 +106,18 @@ def one_hot_levels(df: DataFrame, feature: str, max_levels: int = MAX_ONE_HOT_LE
 def one_hot(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``<c>_<level>`` indicators for all but the first sorted level, plus ``<c>_nan``."""
     cols = []
+    seen: set[str] = {k.lower() for k in keep}
     for f in features:
         levels = one_hot_levels(df, f)
         c = F.col(f).cast("string")
         for lv in levels[1:]:
-            cols.append(F.coalesce((c == F.lit(lv)).cast("int"), F.lit(0)).alias(f"{f}_{lv}"))
+            name = f"{f}_{lv}"
+            # column names resolve case-insensitively: keep them distinct
+            k = 1
+            while name.lower() in seen:
+                name, k = f"{f}_{lv}__{k}", k + 1
+            seen.add(name.lower())
+            cols.append(F.coalesce((c == F.lit(lv)).cast("int"), F.lit(0)).alias(name))
         cols.append(c.isNull().cast("int").alias(f"{f}_nan"))
     return df.select(*keep, *cols)
 

@@ -64,3 +64,107 @@ def feature_stability(spark: SparkSession, sf_dir: str, out_dir: str | None = No
 
 def stability_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     return screen.stability_flags(stability_table(spark, sf_dir))
+
+
+def bootstrap_auc(spark: SparkSession, sf_dir: str, n: int = 30, seed: int = 42, default_auc: float = 0.5,
+                  trusted_std: float = 0.07) -> DataFrame:
+    """AUC of each feature on ``n`` Poisson-weighted bootstrap replicates, and its spread.
+
+    A replicate where a feature has one class only (or no rows) counts as ``default_auc``.
+    """
+    from modelyard.functions.keyed_random import poisson_one
+    from modelyard.operators.curves import auc_ks, class_counts
+    from modelyard.operators.longform import numeric_long
+
+    apps = load_current_applications(spark, sf_dir).filter(F.col("target").isNotNull())
+    long = numeric_long(apps, NUMERIC_FEATURES, ids=["app_id", "target"])
+    reps = long.select("*", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("replicate"))
+    reps = reps.withColumn("w", poisson_one(seed, F.col("replicate"), F.col("app_id")))
+    counts = class_counts(reps.filter(F.col("w") > 0), "value", "target", by=["feature", "replicate"], weight="w")
+    aucs = auc_ks(counts, by=["feature", "replicate"])
+    grid = (spark.createDataFrame([(f,) for f in NUMERIC_FEATURES], "feature string")
+            .select("feature", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("replicate")))
+    full = grid.join(aucs, ["feature", "replicate"], "left").withColumn(
+        "auc", F.coalesce(F.col("auc"), F.lit(default_auc)))
+    out = full.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("n_replicates"), F.avg("auc").alias("mean_auc"),
+        F.stddev_samp("auc").alias("std_auc"), F.min("auc").alias("min_auc"), F.max("auc").alias("max_auc"))
+    return out.withColumn("trusted", F.col("std_auc") < trusted_std).withColumn(
+        "distance", F.abs(F.col("mean_auc") - 0.5)).orderBy(F.col("distance").desc())
+
+
+def random_feature_baseline(spark: SparkSession, sf_dir: str, n_features: int = 499, seed: int = 7,
+                            bins: int = 10) -> DataFrame:
+    """AUC and IV of random, partly null features: the noise floor a real feature must beat.
+
+    Feature f is a keyed uniform draw per application, null with probability
+    f / (2 n_features); IV uses ten equal-width bins of the draw as levels.
+    """
+    from modelyard.functions.keyed_random import uniform
+    from modelyard.operators.curves import auc_ks, class_counts
+    from modelyard.operators.ordering import exact_quantiles
+    from modelyard.operators.screen import iv_from_woe, woe_from_counts
+
+    apps = load_current_applications(spark, sf_dir).filter(F.col("target").isNotNull()).select("app_id", "target")
+    feats = apps.select("app_id", "target", F.explode(F.sequence(F.lit(0), F.lit(n_features - 1))).alias("feature"))
+    null_p = F.col("feature") / F.lit(2.0 * n_features)
+    val = F.when(uniform(seed, "null", F.col("feature"), F.col("app_id")) >= null_p,
+                 uniform(seed, F.col("feature"), F.col("app_id")))
+    feats = feats.withColumn("value", val)
+    aucs = auc_ks(class_counts(feats, "value", "target", by=["feature"]), by=["feature"]).select(
+        "feature", F.col("auc").alias("v")).withColumn("measure", F.lit("auc"))
+    binned = feats.withColumn("value", F.least(F.floor(F.col("value") * bins), F.lit(bins - 1)))
+    ivs = iv_from_woe(woe_from_counts(class_counts(binned, "value", "target", by=["feature"]), ["feature"]),
+                      ["feature"]).select("feature", F.col("iv").alias("v")).withColumn("measure", F.lit("iv"))
+    both = aucs.unionByName(ivs)
+    summary = both.groupBy("measure").agg(
+        F.count("v").alias("n_features"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    q = exact_quantiles(both, "v", [0.05, 0.95], by=["measure"]).groupBy("measure").agg(
+        F.max(F.when(F.col("p") == 0.05, F.col("q"))).alias("q05"),
+        F.max(F.when(F.col("p") == 0.95, F.col("q"))).alias("q95"))
+    return summary.join(q, "measure", "left").orderBy("measure")
+
+
+# Numeric features combined pairwise by the interaction search.
+INTERACTION_FEATURES = ["amount", "income", "balance", "age", "bureau_score", "util_ratio"]
+
+
+def interaction_search(spark: SparkSession, sf_dir: str, gain_percent: float = 1.4, na_threshold: float = 0.98,
+                       sample_share: float = 0.7, seed: int = 42, null_free_parents: bool = False) -> DataFrame:
+    """AUC of every pairwise combination on a keyed 70% sample, kept when it beats both parents.
+
+    A candidate is skipped when its non-null share is below ``na_threshold`` or all
+    its values sum to 0; it is kept when |auc - 0.5| exceeds both parents' by
+    ``gain_percent / 100``.  With ``null_free_parents`` only parents without
+    nulls in the sample are combined.
+    """
+    from modelyard.functions.keyed_random import uniform
+    from modelyard.operators.curves import auc_ks, class_counts
+    from modelyard.operators.longform import numeric_long
+    from modelyard.plans.preparation import pair_features_long
+
+    apps = load_current_applications(spark, sf_dir).filter(F.col("target").isNotNull())
+    sample = apps.filter(uniform(seed, "sample", F.col("app_id")) < sample_share)
+    feats = list(INTERACTION_FEATURES)
+    if null_free_parents:
+        nulls = sample.agg(*[F.count_if(F.col(f).isNull()).alias(f) for f in feats]).collect()[0]
+        feats = [f for f in feats if nulls[f] == 0]
+    parents = auc_ks(class_counts(numeric_long(sample, feats, ids=["target"]), "value", "target", by=["feature"]),
+                     by=["feature"]).select("feature", F.col("auc").alias("p_auc"))
+    pairs = pair_features_long(sample.select("target", *feats), feats, ["target"])
+    rows = sample.count()
+    stats = pairs.groupBy("x_name", "y_name", "combo").agg(
+        F.count("value").alias("n_non_null"), F.sum("value").alias("_sum"))
+    aucs = auc_ks(class_counts(pairs, "value", "target", by=["x_name", "y_name", "combo"]),
+                  by=["x_name", "y_name", "combo"]).select("x_name", "y_name", "combo", "auc")
+    px = parents.select(F.col("feature").alias("x_name"), F.col("p_auc").alias("auc_x"))
+    py = parents.select(F.col("feature").alias("y_name"), F.col("p_auc").alias("auc_y"))
+    out = stats.join(aucs, ["x_name", "y_name", "combo"], "left").join(px, "x_name").join(py, "y_name")
+    share = F.col("n_non_null") / F.lit(float(rows))
+    skipped = (share < na_threshold) | (F.coalesce(F.col("_sum"), F.lit(0.0)) == 0)
+    best_parent = F.greatest(F.abs(F.col("auc_x") - 0.5), F.abs(F.col("auc_y") - 0.5))
+    kept = ~skipped & (F.abs(F.col("auc") - 0.5) > best_parent + gain_percent / 100.0)
+    return out.select("x_name", "y_name", "combo", share.alias("non_null_share"), "auc", "auc_x", "auc_y",
+                      skipped.alias("skipped"), F.coalesce(kept, F.lit(False)).alias("kept")
+                      ).orderBy(F.col("kept").desc(), F.abs(F.col("auc") - 0.5).desc())
