@@ -168,3 +168,32 @@ def interaction_search(spark: SparkSession, sf_dir: str, gain_percent: float = 1
     return out.select("x_name", "y_name", "combo", share.alias("non_null_share"), "auc", "auc_x", "auc_y",
                       skipped.alias("skipped"), F.coalesce(kept, F.lit(False)).alias("kept")
                       ).orderBy(F.col("kept").desc(), F.abs(F.col("auc") - 0.5).desc())
+
+
+def dataset_report(spark: SparkSession, sf_dir: str, out_root: str | None = None) -> DataFrame:
+    """The standard bundle on the application table, each part published under ``out_root``.
+
+    Parts: correlations, monthly volume, bad rate by period, amount histograms,
+    first-half versus second-half distribution, feature stability, and the
+    numeric and categorical column reports.  Returns an index of the parts.
+    """
+    from modelyard.plans import association, drift, profiling
+    from modelyard.session import scratch_path
+    from modelyard.sinks import publish_table
+
+    out_root = (out_root or scratch_path(spark, "dataset_report")).rstrip("/")
+    parts = {
+        "correlations": lambda: association.correlation_matrix(spark, sf_dir),
+        "monthly_volume": lambda: profiling.monthly_volume(spark, sf_dir),
+        "target_rate_by_period": lambda: profiling.target_rate_by_period(spark, sf_dir, sens=32),
+        "histogram": lambda: association.histogram(spark, sf_dir),
+        "split_distribution": lambda: drift.split_distribution(spark, sf_dir),
+        "feature_stability": lambda: stability_table(spark, sf_dir),
+        "numeric_report": lambda: profiling.numeric_report(spark, sf_dir),
+        "categorical_report": lambda: profiling.categorical_report(spark, sf_dir),
+    }
+    index = []
+    for name, build in parts.items():
+        path = publish_table(build(), f"{out_root}/{name}")
+        index.append((name, path, spark.read.parquet(path).count()))
+    return spark.createDataFrame(index, "section string, path string, n_rows bigint")
