@@ -35,9 +35,9 @@ def narrow_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
 def application_current(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Merge all application loads into a current table, then re-apply them (no change)."""
     from modelyard.sources.merge import CurrentTable
-    from modelyard.tables import CURRENT_ORDER
+    from modelyard.tables import current_order
 
-    table = CurrentTable(spark, root or scratch_path(spark, "application_current"), "app_id", CURRENT_ORDER)
+    table = CurrentTable(spark, root or scratch_path(spark, "application_current"), "app_id", current_order())
     loads = read_table(spark, sf_dir, "applications")
     table.merge(loads)
     return table.merge(loads)

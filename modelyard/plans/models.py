@@ -24,9 +24,8 @@ from modelyard.operators.split import fold_of_position
 from modelyard.session import materialize, scratch_path
 from modelyard.sinks import publish_table
 from modelyard.sources.run_log import RunLog
-from modelyard.tables import load_current_applications, numeric_columns
+from modelyard.tables import load_current_applications, numeric_columns, time_order
 
-TIME_ORDER = [F.col("created_at").asc(), F.col("app_id").asc()]
 ID_COLUMNS = ("app_id", "customer_id", "partner_id")
 # Categorical inputs of the boosted model (promo_code is empty and must come out useless).
 MODEL_CATEGORICALS = ["channel", "device_os", "promo_code"]
@@ -41,7 +40,7 @@ def time_split(spark: SparkSession, sf_dir: str, train_share: float = 0.7) -> tu
     """Labelled current applications with ``is_train`` (first ceil(p n) in time order) and ``label``."""
     cur = load_current_applications(spark, sf_dir).filter(F.col("target").isNotNull())
     numeric = model_numeric(cur)
-    ranked = with_positions(cur.select("app_id", "created_at", "target", *numeric, *MODEL_CATEGORICALS), TIME_ORDER)
+    ranked = with_positions(cur.select("app_id", "created_at", "target", *numeric, *MODEL_CATEGORICALS), time_order())
     n = ranked.count()
     cut = ceil_share(n, train_share)
     out = ranked.withColumn("is_train", F.col("position") < cut).withColumn("label", F.col("target").cast("double"))

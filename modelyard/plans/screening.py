@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from modelyard.operators import screen
 from modelyard.operators.ordering import position_cut, with_positions
 from modelyard.sinks import report_to_csv
-from modelyard.tables import load_current_applications
+from modelyard.tables import load_current_applications, time_order
 
 # Numeric application features (ids, the label and the regression label excluded).
 NUMERIC_FEATURES = ["amount", "amount_usd", "term_months", "income", "balance", "age",
@@ -24,13 +24,12 @@ STRING_FEATURES = ["channel", "status", "birth_date", "region", "email_domain",
 # Categorical features of the WOE / IV reports (term_months compared as text).
 CATEGORICAL_FEATURES = ["channel", "status", "region", "email_domain", "device_os", "term_months"]
 
-TIME_ORDER = [F.col("created_at").asc(), F.col("app_id").asc()]
 
 
 def labelled_in_time_order(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, int]:
     """Current labelled applications with their 0-based ``position`` by (created_at, app_id)."""
     apps = load_current_applications(spark, sf_dir).filter(F.col("target").isNotNull())
-    ranked = with_positions(apps, TIME_ORDER)
+    ranked = with_positions(apps, time_order())
     n = ranked.count()
     return ranked, n
 

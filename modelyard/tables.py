@@ -22,17 +22,25 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 APPLICATION_IDS = ("app_id", "customer_id", "partner_id")
 
-# Winner of an application's loads: latest load, then larger amount, then smaller status.
-CURRENT_ORDER = (
-    F.col("loaded_at").desc_nulls_last(),
-    F.col("amount").desc_nulls_last(),
-    F.col("status").asc_nulls_last(),
-)
+def current_order() -> list[Column]:
+    """Winner of an application's loads: latest load, then larger amount, then smaller status."""
+    return [F.col("loaded_at").desc_nulls_last(), F.col("amount").desc_nulls_last(),
+            F.col("status").asc_nulls_last()]
+
+
+def time_order() -> list[Column]:
+    """Applications in time order: creation time, then key."""
+    return [F.col("created_at").asc(), F.col("app_id").asc()]
+
+
+def load_order() -> list[Column]:
+    """Application loads in time order: creation time, key, then load time."""
+    return [F.col("created_at").asc(), F.col("app_id").asc(), F.col("loaded_at").asc()]
 
 
 def current_applications(apps: DataFrame) -> DataFrame:
     """One current row per application (shuffle on ``app_id`` only; groups are tiny)."""
-    w = Window.partitionBy("app_id").orderBy(*CURRENT_ORDER)
+    w = Window.partitionBy("app_id").orderBy(*current_order())
     return apps.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
