@@ -67,7 +67,8 @@ def auc_ks(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     agg = joined.groupBy(*by).agg(
         F.first("n_pos").alias("n_pos"), F.first("n_neg").alias("n_neg"),
         F.sum("_wins").alias("_wins"),
-        F.max(F.abs(F.col("cum_pos") / F.col("n_pos") - F.col("cum_neg") / F.col("n_neg"))).alias("_ks"),
+        F.max(F.abs(F.try_divide(F.col("cum_pos"), F.col("n_pos"))
+                    - F.try_divide(F.col("cum_neg"), F.col("n_neg")))).alias("_ks"),
     )
     defined = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
     return agg.select(
@@ -92,6 +93,6 @@ def roc_points(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     joined = join_group_totals(cum, totals, by)
     return joined.select(
         *by, F.col("value").alias("threshold"),
-        (F.col("cum_neg") / F.col("n_neg")).alias("fpr"),
-        (F.col("cum_pos") / F.col("n_pos")).alias("tpr"),
+        F.try_divide(F.col("cum_neg"), F.col("n_neg")).alias("fpr"),
+        F.try_divide(F.col("cum_pos"), F.col("n_pos")).alias("tpr"),
     )
