@@ -398,3 +398,32 @@ def append_sources(spark: SparkSession, sf_dir: str, fraction: float = 0.1, seed
 
 
 __all__ = ["GRADE_BOUNDS"]
+
+
+# Reference SQL (DuckDB dialect) stating what the grading queries return; tests compare the two.
+SCORE_TO_CLASS_SQL = """
+SELECT image_id, model, fold, tta, score,
+       CASE WHEN score IS NOT NULL THEN CAST((score >= 0.7) AS INT) + CAST((score >= 1.5) AS INT)
+                                        + CAST((score >= 2.5) AS INT) + CAST((score >= 3.25) AS INT) END AS class
+FROM grade_scores
+"""
+
+MODEL_DISAGREEMENT_SQL = """
+WITH s AS (SELECT DISTINCT ON (image_id, model, fold, tta) * FROM grade_scores),
+     m AS (SELECT model, image_id, avg(score) AS score FROM s GROUP BY model, image_id)
+SELECT image_id, count(*) AS n_models, avg(score) AS mean, stddev_pop(score) AS std_pop,
+       max(score) - min(score) AS range
+FROM m GROUP BY image_id
+"""
+
+CONFUSION_MATRIX_SQL = """
+WITH s AS (SELECT DISTINCT ON (image_id, model, fold, tta) * FROM grade_scores),
+     b AS (SELECT image_id, avg(score) AS score FROM s GROUP BY image_id),
+     g AS (SELECT r.diagnosis,
+                  CAST((score >= 0.7) AS INT) + CAST((score >= 1.5) AS INT) + CAST((score >= 2.5) AS INT)
+                  + CAST((score >= 3.25) AS INT) AS class
+           FROM b JOIN retina_images r USING (image_id) WHERE r.diagnosis IS NOT NULL)
+SELECT diagnosis, class AS predicted, count(*) AS n,
+       (SELECT avg(CAST(class = diagnosis AS DOUBLE)) FROM g) AS accuracy
+FROM g GROUP BY diagnosis, class ORDER BY diagnosis, predicted
+"""

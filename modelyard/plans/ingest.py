@@ -37,8 +37,9 @@ def application_current(spark: SparkSession, sf_dir: str, root: str | None = Non
     from modelyard.sources.merge import CurrentTable
     from modelyard.tables import current_order
 
-    table = CurrentTable(spark, root or scratch_path(spark, "application_current"), "app_id", current_order())
     loads = read_table(spark, sf_dir, "applications")
+    table = CurrentTable(spark, root or scratch_path(spark, "application_current"), "app_id",
+                         current_order(loads.columns))
     table.merge(loads)
     return table.merge(loads)
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 from modelyard.operators import profile
 from modelyard.session import scratch_path
 from modelyard.sinks import write_parquet
-from modelyard.tables import load_current_applications, read_table
+from modelyard.tables import CURRENT_APPLICATIONS_SQL, load_current_applications, read_table
 
 # Numeric features of the describe report.
 DESCRIBE_FEATURES = ["amount", "amount_usd", "term_months", "income", "balance", "age",
@@ -251,3 +251,46 @@ def target_balance(spark: SparkSession, sf_dir: str, configured_weight: float =
         F.when(F.col("n_rows") > 0, F.col("n_bad") / F.col("n_rows")).alias("bad_rate"),
         cw.alias("class_weight"),
         (F.abs(cw - F.lit(configured_weight)) > 0.05).alias("weight_off"))
+
+
+# Reference SQL (DuckDB dialect) stating what the queries above return; tests compare the two.
+MONTHLY_VOLUME_SQL = f"""
+WITH cur AS ({CURRENT_APPLICATIONS_SQL})
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS n_apps,
+       min(amount) AS min_amount, max(amount) AS max_amount, count(DISTINCT customer_id) AS n_customers
+FROM cur GROUP BY 1 ORDER BY 1
+"""
+
+TARGET_RATE_BY_PERIOD_SQL = f"""
+WITH cur AS ({CURRENT_APPLICATIONS_SQL})
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, CAST(floor(day(created_at) / 10) AS INT) AS slice,
+       count(*) AS n, CAST(sum(target) AS BIGINT) AS n_bad, sum(target) / count(*) AS bad_rate
+FROM cur WHERE target IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+VALUE_FREQUENCIES_SQL = f"""
+WITH cur AS ({CURRENT_APPLICATIONS_SQL}),
+     c AS (SELECT status, count(*) AS n FROM cur GROUP BY status)
+SELECT status, n, 100.0 * n / sum(n) OVER () AS percent FROM c ORDER BY n DESC, status ASC NULLS LAST
+"""
+
+GROUP_SUMMARY_SQL = f"""
+WITH cur AS ({CURRENT_APPLICATIONS_SQL})
+SELECT partner_id, count(*) AS n_apps, min(amount) AS min_amount, avg(amount) AS mean_amount,
+       max(amount) AS max_amount,
+       count(DISTINCT CASE WHEN target = 1 THEN customer_id END) AS n_customers_bad,
+       count(DISTINCT CASE WHEN target = 0 THEN customer_id END) AS n_customers_good
+FROM cur GROUP BY partner_id
+"""
+
+TARGET_BALANCE_SQL = f"""
+WITH cur AS ({CURRENT_APPLICATIONS_SQL}),
+     a AS (SELECT count(target) AS n_rows, count(*) FILTER (WHERE target = 1) AS n_bad,
+                  count(*) FILTER (WHERE target = 0) AS n_good,
+                  count(*) FILTER (WHERE target IS NULL) AS n_unlabelled FROM cur)
+SELECT n_rows, n_bad, n_good, n_unlabelled,
+       CASE WHEN n_rows > 0 THEN n_bad / n_rows END AS bad_rate,
+       CASE WHEN n_bad > 0 THEN n_rows / n_bad END AS class_weight,
+       abs(CASE WHEN n_bad > 0 THEN n_rows / n_bad END - 7.0) > 0.05 AS weight_off
+FROM a
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from modelyard.operators import screen
 from modelyard.operators.ordering import position_cut, with_positions
 from modelyard.sinks import report_to_csv
-from modelyard.tables import load_current_applications, time_order
+from modelyard.tables import CURRENT_APPLICATIONS_SQL, load_current_applications, time_order
 
 # Numeric application features (ids, the label and the regression label excluded).
 NUMERIC_FEATURES = ["amount", "amount_usd", "term_months", "income", "balance", "age",
@@ -196,3 +196,29 @@ def dataset_report(spark: SparkSession, sf_dir: str, out_root: str | None = None
         path = publish_table(build(), f"{out_root}/{name}")
         index.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(index, "section string, path string, n_rows bigint")
+
+
+def _feature_auc_sql(features: list[str]) -> str:
+    long = "\n    UNION ALL ".join(
+        f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS value, target FROM lab WHERE {f} IS NOT NULL"
+        for f in features)
+    return f"""
+WITH cur AS ({CURRENT_APPLICATIONS_SQL}),
+     lab AS (SELECT * FROM cur WHERE target IS NOT NULL),
+     long AS ({long}),
+     counts AS (SELECT feature, value, count(*) FILTER (WHERE target = 1) AS pos,
+                       count(*) FILTER (WHERE target = 0) AS neg FROM long GROUP BY feature, value),
+     cum AS (SELECT *, sum(neg) OVER (PARTITION BY feature ORDER BY value
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - neg AS neg_below
+             FROM counts),
+     agg AS (SELECT feature, sum(pos) AS n_pos, sum(neg) AS n_neg, sum(pos * (neg_below + 0.5 * neg)) AS wins
+             FROM cum GROUP BY feature),
+     names AS (SELECT unnest([{", ".join(f"'{f}'" for f in features)}]) AS feature)
+SELECT names.feature, CAST(coalesce(n_pos, 0) AS BIGINT) AS n_pos, CAST(coalesce(n_neg, 0) AS BIGINT) AS n_neg,
+       CASE WHEN n_pos > 0 AND n_neg > 0 THEN wins / (n_pos * n_neg) END AS auc
+FROM names LEFT JOIN agg USING (feature)
+"""
+
+
+# Reference SQL (DuckDB dialect): AUC of each numeric feature by its class-count table.
+FEATURE_AUC_SQL = _feature_auc_sql(NUMERIC_FEATURES)

@@ -22,10 +22,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 APPLICATION_IDS = ("app_id", "customer_id", "partner_id")
 
-def current_order() -> list[Column]:
-    """Winner of an application's loads: latest load, then larger amount, then smaller status."""
+# Columns ordering an application's loads; the rest only break ties among them.
+CURRENT_ORDER_COLUMNS = ("app_id", "loaded_at", "amount", "status")
+
+
+def current_order(columns: list[str] | tuple[str, ...] = ()) -> list[Column]:
+    """Winner of an application's loads: latest load, then larger amount, then smaller status.
+
+    Loads that tie on these yet differ elsewhere are ordered by the other ``columns``
+    in their given order, ascending with nulls last, so the pick is deterministic.
+    """
+    rest = [F.col(c).asc_nulls_last() for c in columns if c not in CURRENT_ORDER_COLUMNS]
     return [F.col("loaded_at").desc_nulls_last(), F.col("amount").desc_nulls_last(),
-            F.col("status").asc_nulls_last()]
+            F.col("status").asc_nulls_last(), *rest]
 
 
 def time_order() -> list[Column]:
@@ -40,10 +49,27 @@ def load_order() -> list[Column]:
 
 def current_applications(apps: DataFrame) -> DataFrame:
     """One current row per application (shuffle on ``app_id`` only; groups are tiny)."""
-    w = Window.partitionBy("app_id").orderBy(*current_order())
+    w = Window.partitionBy("app_id").orderBy(*current_order(apps.columns))
     return apps.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+# Columns of the applications table in stored order (the tie-break order of the SQL below).
+APPLICATION_COLUMNS = ("app_id customer_id partner_id created_at loaded_at channel status amount amount_usd "
+                       "term_months income balance age birth_date employed_since region email_domain device_os "
+                       "n_prev_apps bureau_score bureau_inq_6m util_ratio form_version agent_note target "
+                       "recovered_amount promo_code").split()
+
+# The same one-row-per-application rule in SQL, as a CTE body over a view named applications.
+CURRENT_APPLICATIONS_SQL = f"""
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY app_id
+           ORDER BY loaded_at DESC NULLS LAST, amount DESC NULLS LAST, status ASC NULLS LAST,
+                    {", ".join(f"{c} ASC NULLS LAST" for c in APPLICATION_COLUMNS if c not in CURRENT_ORDER_COLUMNS)}
+           ) AS _rn
+  FROM applications) WHERE _rn = 1
+"""
+
+
 def load_current_applications(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_applications(read_table(spark, base_dir, "applications"))
 
