@@ -61,8 +61,9 @@ def auc_ks(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         *by, "pos", "neg", "cum_pos", "cum_neg",
         (F.col("pos").cast("double") * (F.col("cum_neg") - F.col("neg") * 0.5)).alias("_wins"),
     )
-    totals = counts.filter(F.col("value").isNotNull()).groupBy(*by).agg(
-        F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
+    # class sizes are the last running sums (counts are non-negative), so the totals
+    # come from the checkpointed cumulation instead of a second pass over ``counts``
+    totals = cum.groupBy(*by).agg(F.max("cum_pos").alias("n_pos"), F.max("cum_neg").alias("n_neg"))
     joined = join_group_totals(per_value, totals, by)
     agg = joined.groupBy(*by).agg(
         F.first("n_pos").alias("n_pos"), F.first("n_neg").alias("n_neg"),
@@ -88,8 +89,7 @@ def roc_points(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One ROC point per distinct value, thresholds descending: ``score >= threshold``."""
     by = list(by)
     cum = cumulate(counts, by, descending=True)
-    totals = counts.filter(F.col("value").isNotNull()).groupBy(*by).agg(
-        F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
+    totals = cum.groupBy(*by).agg(F.max("cum_pos").alias("n_pos"), F.max("cum_neg").alias("n_neg"))
     joined = join_group_totals(cum, totals, by)
     return joined.select(
         *by, F.col("value").alias("threshold"),
