@@ -19,7 +19,7 @@ from modelyard.operators.ordering import position_cut, with_positions
 from modelyard.operators.stats import pearson_pairs, two_sample
 from modelyard.session import scratch_path
 from modelyard.sinks import write_csv
-from modelyard.tables import (distinct_predictions, labelled_scores, load_current_applications,
+from modelyard.tables import (CURRENT_APPLICATIONS_SQL, distinct_predictions, labelled_scores, load_current_applications,
                               not_nan, read_table)
 
 # Models scored in the prediction table, in report order.
@@ -247,3 +247,13 @@ def population_diff(spark: SparkSession, sf_dir: str, model: str = "gbt_bag_v1",
     return out.select("feature", F.col("mean_a").alias("mean_low"), F.col("mean_b").alias("mean_high"),
                       "median_low", "median_high", "null_low", "null_high", "ks", "ks_p", "t", "t_p"
                       ).orderBy(F.col("ks_p").desc_nulls_last(), F.col("ks").asc_nulls_last())
+
+
+# Reference SQL (DuckDB dialect) for the log loss above; tests compare the two.
+LOG_LOSS_SQL = f"""
+WITH cur AS ({CURRENT_APPLICATIONS_SQL}),
+     p AS (SELECT DISTINCT ON (pred_id) * FROM predictions WHERE score IS NOT NULL AND NOT isnan(score)),
+     r AS (SELECT p.model, cur.target AS y, least(greatest(p.score, 1e-15), 1 - 1e-15) AS s
+           FROM p JOIN cur USING (app_id) WHERE cur.target IS NOT NULL)
+SELECT model, count(*) AS n, avg(-(y * ln(s) + (1 - y) * ln(1 - s))) AS log_loss FROM r GROUP BY model ORDER BY model
+"""

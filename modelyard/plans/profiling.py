@@ -294,3 +294,12 @@ SELECT n_rows, n_bad, n_good, n_unlabelled,
        abs(CASE WHEN n_bad > 0 THEN n_rows / n_bad END - 7.0) > 0.05 AS weight_off
 FROM a
 """
+
+CATEGORY_PIVOT_SQL = f"""
+WITH cur AS ({CURRENT_APPLICATIONS_SQL})
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS month,
+       count(*) FILTER (WHERE channel = 'app') AS app, count(*) FILTER (WHERE channel = 'branch') AS branch,
+       count(*) FILTER (WHERE channel = 'partner') AS partner, count(*) FILTER (WHERE channel = 'web') AS web,
+       count(*) FILTER (WHERE channel IS NULL) AS channel_null
+FROM cur GROUP BY 1 ORDER BY 1
+"""

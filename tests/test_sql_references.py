@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from modelyard.plans import grading, profiling, screening
+from modelyard.plans import evaluation, grading, profiling, screening
 
 CASES = [
     ("feature_auc", screening.feature_auc, screening.FEATURE_AUC_SQL),
@@ -21,6 +21,10 @@ CASES = [
     ("score_to_class", grading.score_to_class_table, grading.SCORE_TO_CLASS_SQL),
     ("model_disagreement", grading.model_disagreement, grading.MODEL_DISAGREEMENT_SQL),
     ("confusion_matrix", grading.confusion_matrix, grading.CONFUSION_MATRIX_SQL),
+    ("quadratic_kappa", grading.quadratic_kappa_by_model, grading.QUADRATIC_KAPPA_SQL),
+    ("weighted_mse", grading.weighted_mse, grading.WEIGHTED_MSE_SQL),
+    ("log_loss", evaluation.log_loss, evaluation.LOG_LOSS_SQL),
+    ("category_pivot", profiling.category_pivot, profiling.CATEGORY_PIVOT_SQL),
 ]
 
 
