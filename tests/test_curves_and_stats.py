@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from modelyard.functions.distributions import ks_2samp_exact_p, t_ppf, t_two_sided_p
@@ -72,3 +73,29 @@ def test_kendall_tau_b_matches_pair_count():
     cells = pd.DataFrame({"x": xs, "y": ys}).groupby(["x", "y"]).size().reset_index(name="c")
     tau = kendall_from_cells(cells.x.to_numpy(float), cells.y.to_numpy(float), cells.c.to_numpy())
     assert abs(tau - s / math.sqrt((n0 - n1) * (n0 - n2))) < 1e-12
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_kendall_tau_b_on_tie_heavy_and_odd_samples(seed):
+    import pandas as pd
+
+    rng = random.Random(seed)
+    n = rng.randint(2, 120)
+    levels_x, levels_y = rng.randint(1, 9), rng.randint(1, 30)
+    xs = [rng.randint(0, levels_x) * 0.5 for _ in range(n)]
+    ys = [rng.randint(0, levels_y) - 3.25 for _ in range(n)]
+
+    def sign(v):
+        return (v > 0) - (v < 0)
+
+    s = sum(sign(a - c) * sign(b - d) for (a, b), (c, d) in itertools.combinations(zip(xs, ys), 2))
+    n0 = n * (n - 1) / 2
+    n1 = sum(t * (t - 1) / 2 for t in (xs.count(v) for v in set(xs)))
+    n2 = sum(t * (t - 1) / 2 for t in (ys.count(v) for v in set(ys)))
+    cells = pd.DataFrame({"x": xs, "y": ys}).groupby(["x", "y"]).size().reset_index(name="c")
+    tau = kendall_from_cells(cells.x.to_numpy(float), cells.y.to_numpy(float), cells.c.to_numpy())
+    den = (n0 - n1) * (n0 - n2)
+    if den <= 0:
+        assert tau is None
+    else:
+        assert abs(tau - s / math.sqrt(den)) < 1e-12
