@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,9 +78,12 @@ def gram_counts(rows: DataFrame, languages: list[str]) -> np.ndarray:
 
 
 def text_likelihoods(rows: DataFrame, model: np.ndarray) -> DataFrame:
-    """``rows`` without their text, with the number of triples and the log likelihood per language."""
+    """``rows`` without their text, with what it says: number of triples, log likelihood and chance per language.
+
+    ``best`` is the most likely language's place, or null without any triples; then all chances are 0.
+    """
     kept = [f for f in rows.schema.fields if f.name != "text"]
-    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in kept] + ["grams long", "likelihood array<double>"])
+    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in kept] + ["grams long", "best int", "likelihood array<double>", "alone array<double>"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,33 +95,28 @@ def text_likelihoods(rows: DataFrame, model: np.ndarray) -> DataFrame:
                 n[own] = np.bincount(row, minlength=block.rows)
                 for i, logs in enumerate(model):
                     sums[own, i] = np.bincount(row, weights=logs[gram], minlength=block.rows)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * len(model)), pa.array(sums.ravel()))
-            yield pa.record_batch([*[batch.column(f.name) for f in kept], pa.array(n), lists],
-                                  names=[f.name for f in kept] + ["grams", "likelihood"])
+            ends = pa.array(np.arange(len(n) + 1, dtype=np.int32) * len(model))
+            alone = _shares(sums) * (n > 0)[:, None]
+            yield pa.record_batch([*[batch.column(f.name) for f in kept], pa.array(n),
+                                   pa.array(sums.argmax(axis=1).astype(np.int32), mask=n == 0),
+                                   pa.ListArray.from_arrays(ends, pa.array(sums.ravel())),
+                                   pa.ListArray.from_arrays(ends, pa.array(alone.ravel()))],
+                                  names=[f.name for f in kept] + ["grams", "best", "likelihood", "alone"])
 
     return rows.mapInArrow(score, schema)
 
 
-def _shares(logs: list[Column]) -> list[Column]:
-    """Probabilities from log weights."""
-    top = F.greatest(*logs) if len(logs) > 1 else logs[0]
-    parts = [F.exp(x - top) for x in logs]
-    total = sum(parts[1:], parts[0])
-    return [p / total for p in parts]
-
-
-def _log_table(counts: dict[tuple[str, int], float], levels: list[str], n: int) -> list[dict[str, float]]:
-    """Per language, the smoothed log chance of each level."""
-    out = []
-    for i in range(n):
-        total = sum(counts.get((v, i), 0.0) for v in levels) + len(levels)
-        out.append({v: float(np.log((counts.get((v, i), 0.0) + 1) / total)) for v in levels})
-    return out
+def _shares(logs: np.ndarray) -> np.ndarray:
+    """Probabilities from log weights, row by row."""
+    parts = np.exp(logs - logs.max(axis=1, keepdims=True))
+    return parts / parts.sum(axis=1, keepdims=True)
 
 
-def _lookup(column: str, table: dict[str, float]) -> Column:
-    pairs = [F.lit(x) for pair in table.items() for x in pair]
-    return F.coalesce(F.element_at(F.create_map(*pairs), F.col(column)), F.lit(0.0))
+def _log_table(counts: dict[tuple[str, int], float], n: int) -> dict[str, np.ndarray]:
+    """For each level, the smoothed log chance to see it with each language."""
+    levels = sorted({level for level, _ in counts})
+    table = np.array([[counts.get((level, i), 0.0) + 1 for i in range(n)] for level in levels]).reshape(-1, n)
+    return dict(zip(levels, np.log(table / table.sum(axis=0))))
 
 
 def identify(df: DataFrame, id_col: str, text: Column, declared: Column, suffix: Column | None = None,
@@ -135,9 +134,9 @@ def identify(df: DataFrame, id_col: str, text: Column, declared: Column, suffix:
         F.lower(suffix if suffix is not None else none).alias("suffix"),
         F.lower(host if host is not None else none).alias("host"),
         F.lower(domain if domain is not None else none).alias("domain"))
-    said = [(r["declared"], r["count"]) for r in rows.filter("declared != ''").groupBy("declared").count()
-            .withColumn("share", F.col("count") / F.sum("count").over(_all())).filter(F.col("share") >= LEAST_DECLARED).collect()]
-    languages = sorted(name for name, _ in said)
+    counted = rows.filter("declared != ''").groupBy("declared").count()
+    total = counted.agg(F.sum("count")).first()[0] or 0
+    languages = sorted(r["declared"] for r in counted.filter(F.col("count") >= LEAST_DECLARED * total).collect())
     if not languages:
         return rows.select(F.col("id").alias(id_col), F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("probability"),
                            F.lit(UNKNOWN).alias("text_lang"))
@@ -147,55 +146,49 @@ def identify(df: DataFrame, id_col: str, text: Column, declared: Column, suffix:
     model = np.log((counts + 50 * overall) / (counts.sum(axis=1, keepdims=True) + 50)) * GRAM_WEIGHT
     scored = saved(text_likelihoods(rows, model), "text_likelihoods")
     n = len(languages)
-    alone = _shares([F.col("likelihood")[i] for i in range(n)])
-    scored = scored.select("*", *[F.when(F.col("grams") > 0, p).otherwise(0.0).alias(f"t{i}") for i, p in enumerate(alone)])
-
-    best = _argmax([F.col(f"t{i}") for i in range(n)])
-    clear = scored.filter(F.greatest(F.lit(0.0), *[F.col(f"t{i}") for i in range(n)]) >= CLEAR).withColumn("best", best)
-    by_declared = {(r["declared"], r["best"]): r["count"] for r in
-                   clear.filter(F.col("declared").isin(languages)).groupBy("declared", "best").count().collect()}
-    suffixes = clear.filter(F.col("suffix") != "").groupBy("suffix").pivot("best", list(range(n))).count().fillna(0)
-    width = sum((F.col(str(i)) for i in range(1, n)), F.col("0"))
-    suffixes = suffixes.withColumn("share", width / F.sum(width).over(_all())).filter(F.col("share") >= LEAST_SUFFIX).collect()
-    by_suffix = {(r["suffix"], i): r[str(i)] for r in suffixes for i in range(n)}
-    of_declared = _log_table(by_declared, languages, n)
-    of_suffix = _log_table(by_suffix, sorted({s for s, _ in by_suffix}), n)
-
-    totals = scored.agg(*[F.sum(f"t{i}").alias(f"t{i}") for i in range(n)]).first()
-    whole = [(totals[i] or 0.0) + 1.0 for i in range(n)]
-    base = [w / sum(whole) for w in whole]
-    hosts = scored.filter("host is not null").groupBy("domain", "host").agg(*[F.sum(f"t{i}").alias(f"h{i}") for i in range(n)])
-    domains = hosts.groupBy("domain").agg(*[F.sum(f"h{i}").alias(f"d{i}") for i in range(n)]).withColumnRenamed("domain", "of")
-    known = (hosts.join(domains, F.col("domain").eqNullSafe(F.col("of"))).drop("of")
-             .withColumnsRenamed({"host": "known_host", "domain": "known_domain"}))
-    rows = scored.join(known, (F.col("host") == F.col("known_host")) & F.col("domain").eqNullSafe(F.col("known_domain")), "left")
-
-    # A row's own text is taken out of its host's and domain's counts.
-    own = [F.greatest(F.coalesce(F.col(f"d{i}"), F.lit(0.0)) - F.col(f"t{i}"), F.lit(0.0)) for i in range(n)]
-    near = [F.greatest(F.coalesce(F.col(f"h{i}"), F.lit(0.0)) - F.col(f"t{i}"), F.lit(0.0)) for i in range(n)]
-    all_own, all_near = sum(own[1:], own[0]), sum(near[1:], near[0])
-    prior = []
-    for i in range(n):
-        of_domain = (own[i] + DOMAIN_STRENGTH * base[i]) / (all_own + DOMAIN_STRENGTH)
-        prior.append((near[i] + HOST_STRENGTH * of_domain) / (all_near + HOST_STRENGTH))
-    rows = rows.select("id", "grams", *[f"t{i}" for i in range(n)], *[
-        (F.log(prior[i]) + F.col("likelihood")[i] + _lookup("declared", of_declared[i])
-         + (_lookup("suffix", of_suffix[i]) if of_suffix[i] else F.lit(0.0))).alias(f"w{i}") for i in range(n)])
-    rows = rows.select("*", *[p.alias(f"p{i}") for i, p in enumerate(_shares([F.col(f"w{i}") for i in range(n)]))])
-    names, some = F.array(*map(F.lit, languages)), F.col("grams") > 0
-    pick = lambda kind: F.when(some, names[_argmax([F.col(f"{kind}{i}") for i in range(n)])]).otherwise(F.lit(UNKNOWN))
-    return rows.select(F.col("id").alias(id_col), pick("p").alias("lang"),
-                       F.when(some, F.greatest(F.lit(0.0), *[F.col(f"p{i}") for i in range(n)])).otherwise(0.0).alias("probability"),
-                       pick("t").alias("text_lang"))
-
-
-def _argmax(columns: list[Column]) -> Column:
-    return (F.array_position(F.array(*columns), F.greatest(F.lit(float("-inf")), *columns)) - 1).cast("int")
-
-
-def _all():
-    from pyspark.sql import Window
-    return Window.partitionBy(F.lit(0))
+    places = range(n)
+
+    clear = scored.filter(F.array_max("alone") >= CLEAR)
+    of_declared = _log_table({(r["declared"], r["best"]): r["count"] for r in clear.filter(F.col("declared").isin(languages))
+                              .groupBy("declared", "best").count().collect()}, n)
+    suffixes = clear.filter("suffix != ''").groupBy("suffix", "best").count()
+    least = LEAST_SUFFIX * clear.count()
+    common = suffixes.groupBy("suffix").agg(F.sum("count").alias("all")).filter(F.col("all") >= least).select("suffix")
+    of_suffix = _log_table({(r["suffix"], r["best"]): r["count"] for r in suffixes.join(common, "suffix").collect()}, n)
+
+    totals = scored.agg(*[F.sum(F.col("alone")[i]) for i in places]).first()
+    base = np.array([(t or 0.0) + 1.0 for t in totals])
+    base /= base.sum()
+    hosts = (scored.filter("host is not null").groupBy("domain", "host")
+             .agg(F.array(*[F.sum(F.col("alone")[i]) for i in places]).alias("of_host")))
+    domains = (hosts.groupBy(F.col("domain").alias("_domain"))
+               .agg(F.array(*[F.sum(F.col("of_host")[i]) for i in places]).alias("of_domain")))
+    known = (hosts.join(domains, F.col("domain").eqNullSafe(F.col("_domain")))
+             .select(F.col("host").alias("_host"), "_domain", "of_host", "of_domain"))
+    rows = scored.join(known, (F.col("host") == F.col("_host")) & F.col("domain").eqNullSafe(F.col("_domain")), "left")
+
+    @F.pandas_udf("lang string, probability double, text_lang string")
+    def fuse(rows: pd.DataFrame) -> pd.DataFrame:
+        if not len(rows):
+            return pd.DataFrame({"lang": [], "probability": [], "text_lang": []})
+        nothing = np.zeros(n)
+        names = np.array([*languages, UNKNOWN], dtype=object)
+        alone = np.stack(rows["alone"])
+        # A row's own text is taken out of its host's and its domain's counts.
+        near, wide = (np.maximum(np.stack([nothing if x is None else x for x in rows[c]]) - alone, 0)
+                      for c in ("of_host", "of_domain"))
+        prior = (wide + DOMAIN_STRENGTH * base) / (wide.sum(axis=1, keepdims=True) + DOMAIN_STRENGTH)
+        prior = (near + HOST_STRENGTH * prior) / (near.sum(axis=1, keepdims=True) + HOST_STRENGTH)
+        logs = np.log(prior) + np.stack(rows["likelihood"])
+        logs += np.stack([of_declared.get(x, nothing) for x in rows["declared"]])
+        logs += np.stack([of_suffix.get(x, nothing) for x in rows["suffix"]])
+        shares, some = _shares(logs), rows["grams"].to_numpy() > 0
+        return pd.DataFrame({"lang": names[np.where(some, shares.argmax(axis=1), n)],
+                             "probability": np.where(some, shares.max(axis=1), 0.0),
+                             "text_lang": names[np.where(some, alone.argmax(axis=1), n)]})
+
+    evidence = F.struct("grams", "declared", "suffix", "likelihood", "alone", "of_host", "of_domain")
+    return rows.select(F.col("id").alias(id_col), fuse(evidence).alias("found")).select(id_col, "found.*")
 
 
 def identify_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

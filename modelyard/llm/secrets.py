@@ -14,7 +14,6 @@ import hashlib
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -155,25 +154,17 @@ def scan(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataF
     A null text counts as empty and has no spans.  Repeated rows and null ids stay as they
     are; other columns are ignored.
     """
-    kind = dict(df.dtypes)[id_col]
-
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for text in batch["text"]:
-                text = text or ""
-                base = base_spans(text)
-                counts = Counter(s[0] for s in base)
-                out.append((counts["assign"], counts["access"], counts["hex"],
-                            hashlib.sha256(joined(base).encode()).hexdigest(),
-                            joined(in_order(base + named_spans(text)))))
-            found = pd.DataFrame(out, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans"])
-            found.insert(0, "id", batch["id"].to_numpy())
-            yield found
-
-    return (df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInPandas(rows, f"id {kind}, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
-            .withColumnRenamed("id", id_col))
+    @F.pandas_udf("n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
+    def find(texts: pd.Series) -> pd.DataFrame:
+        out = []
+        for text in texts:
+            base = base_spans(text)
+            counts = Counter(s[0] for s in base)
+            out.append((counts["assign"], counts["access"], counts["hex"], hashlib.sha256(joined(base).encode()).hexdigest(),
+                        joined(in_order(base + named_spans(text)))))
+        return pd.DataFrame(out, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans"])
+
+    return df.select(id_col, find(F.coalesce(F.col(text_col), F.lit(""))).alias("found")).select(id_col, "found.*")
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,13 +9,28 @@ true sizes when it plans the next join.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from modelyard.session import scratch_path
 
 
+# Lists of ids up to this length (16 bytes each) are broadcast.
+BROADCAST_IDS = 2_000_000
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the checkpoint folder and read it back."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def pick_ids(df: DataFrame, ids: DataFrame, id_col: str, how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose id is in ``ids`` (with ``left_anti``: is not).
+
+    A list of at most ``BROADCAST_IDS`` ids is broadcast, so that wide rows stay where they are; a longer
+    one is joined by shuffling both sides.
+    """
+    ids = saved(ids.select(id_col).distinct(), "ids")
+    return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, id_col, how).select(*df.columns)
