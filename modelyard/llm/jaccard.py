@@ -36,9 +36,9 @@ WORDS = 3
 PERCENT = 90
 # Shingles whose hash is below this share of the range are looked at first.
 FIRST_LOOK = 1 / 6
-# A prefix grows by one member each time its expected candidates double beyond this number.
+# A prefix grows by one member for each so many candidates that its members are expected to bring.
 CHEAP_CANDIDATES = 32
-MOST_MATCHES = 4
+MOST_MATCHES = 64
 
 _IS_WORD = ~np.isin(np.arange(256), SPACE_BYTES)
 _LOWER = BYTE_CODES[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
@@ -147,11 +147,14 @@ def class_links(classes: DataFrame, texts: DataFrame, first_look: DataFrame, wor
             .withColumn("dead", F.col("n") - F.size("m")).filter(F.col("dead") <= may_differ))
     prefix = may_differ + 1 - F.col("dead")
     cost = F.aggregate(F.slice("m", 1, F.greatest(prefix, F.lit(1)).cast("int")), F.lit(0).cast("long"), lambda c, m: c + m["df"])
-    grown = F.floor(F.log2(F.greatest(cost / CHEAP_CANDIDATES, F.lit(1.0))))
+    grown = F.floor(cost / CHEAP_CANDIDATES)
     sets = saved(sets.withColumn("matches", F.least(F.lit(1) + grown, F.lit(MOST_MATCHES), _least_of(F.col("n"), percent)))
                  .select("id", "n", "dead", "matches", F.transform("m", lambda m: m["s"]).alias("members"),
-                         (prefix + F.col("matches") - 1).cast("int").alias("reach")), "sets")
-    posted = sets.select("id", "n", "dead", "matches", F.explode(F.slice("members", 1, F.col("reach"))).alias("s"))
+                         prefix.cast("int").alias("reach")), "sets")
+    # Similar sets meet in a member of their shortest prefixes; the longer ones are compared when they do.
+    posted = sets.select("id", "n", "dead", "matches",
+                         F.slice("members", 1, (F.col("reach") + F.col("matches") - 1).cast("int")).alias("prefix"),
+                         F.explode(F.slice("members", 1, F.col("reach"))).alias("s"))
 
     near = Window.partitionBy("s").orderBy("dead", "n", "id")
     neighbours = (posted.select(F.lag("id").over(near).alias("a"), F.col("id").alias("b")).filter("a is not null")
@@ -164,14 +167,18 @@ def class_links(classes: DataFrame, texts: DataFrame, first_look: DataFrame, wor
     posted = saved(posted.join(mixed, "s"), "postings")
     x, y = posted.alias("x"), posted.alias("y")
     n_x, n_y = F.col("x.n"), F.col("y.n")
-    able = ((F.col("x.component") < F.col("y.component"))
-            & (F.least(n_x, n_y) * 100 >= F.greatest(n_x, n_y) * percent)
-            & (F.col("x.dead") + F.col("y.dead") <= n_x + n_y - 2 * _least_shared(n_x, n_y, percent)))
-    pairs = (x.join(y, (F.col("x.s") == F.col("y.s")) & able)
-             .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-             .agg(F.count("*").alias("hits"), F.min(F.least("x.matches", "y.matches")).alias("needed"))
-             .filter("hits >= needed").select("a", "b"))
-    return components(first.union(_verified(pairs, sets, percent)))
+    shared = _least_shared(n_x, n_y, percent)
+    needed = F.least("x.matches", "y.matches")
+    # Both sets leave out at most so many members; the needed matches stand among that many first ones and themselves.
+    spare_x, spare_y = n_x - shared - F.col("x.dead"), n_y - shared - F.col("y.dead")
+    common = F.array_intersect(F.slice("x.prefix", 1, (F.greatest(spare_x, F.lit(0)) + needed).cast("int")),
+                               F.slice("y.prefix", 1, (F.greatest(spare_y, F.lit(0)) + needed).cast("int")))
+    able = ((F.col("x.component") < F.col("y.component")) & (F.least(n_x, n_y) * 100 >= F.greatest(n_x, n_y) * percent)
+            & (spare_x >= 0) & (spare_y >= 0))
+    # A pair meets in the list of every member that both prefixes hold; it is taken from the first one only.
+    pairs = (x.join(y, (F.col("x.s") == F.col("y.s")) & able & (F.size(common) >= needed) & (F.get(common, F.lit(0)) == F.col("x.s")))
+             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
+    return components(first.union(_verified(saved(pairs, "candidates"), sets, percent)))
 
 
 def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
