@@ -78,12 +78,12 @@ def gram_counts(rows: DataFrame, languages: list[str]) -> np.ndarray:
 
 
 def text_likelihoods(rows: DataFrame, model: np.ndarray) -> DataFrame:
-    """``rows`` without their text, with what it says: number of triples, log likelihood and chance per language.
+    """``rows`` without their text, with what it says: letters (bytes of them), log likelihood and chance per language.
 
-    ``best`` is the most likely language's place, or null without any triples; then all chances are 0.
+    ``best`` is the most likely language's place, or null without any letters; then all chances are 0.
     """
     kept = [f for f in rows.schema.fields if f.name != "text"]
-    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in kept] + ["grams long", "best int", "likelihood array<double>", "alone array<double>"])
+    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in kept] + ["letters long", "best int", "likelihood array<double>", "alone array<double>"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +92,7 @@ def text_likelihoods(rows: DataFrame, model: np.ndarray) -> DataFrame:
             for block in text_blocks(batch.column("text")):
                 gram, row = _grams(block)
                 own = slice(block.first, block.first + block.rows)
-                n[own] = np.bincount(row, minlength=block.rows)
+                n[own] = np.diff(np.concatenate([[0], np.cumsum(_FOLD[block.data] != 32)])[block.starts])
                 for i, logs in enumerate(model):
                     sums[own, i] = np.bincount(row, weights=logs[gram], minlength=block.rows)
             ends = pa.array(np.arange(len(n) + 1, dtype=np.int32) * len(model))
@@ -101,7 +101,7 @@ def text_likelihoods(rows: DataFrame, model: np.ndarray) -> DataFrame:
                                    pa.array(sums.argmax(axis=1).astype(np.int32), mask=n == 0),
                                    pa.ListArray.from_arrays(ends, pa.array(sums.ravel())),
                                    pa.ListArray.from_arrays(ends, pa.array(alone.ravel()))],
-                                  names=[f.name for f in kept] + ["grams", "best", "likelihood", "alone"])
+                                  names=[f.name for f in kept] + ["letters", "best", "likelihood", "alone"])
 
     return rows.mapInArrow(score, schema)
 
@@ -182,12 +182,12 @@ def identify(df: DataFrame, id_col: str, text: Column, declared: Column, suffix:
         logs = np.log(prior) + np.stack(rows["likelihood"])
         logs += np.stack([of_declared.get(x, nothing) for x in rows["declared"]])
         logs += np.stack([of_suffix.get(x, nothing) for x in rows["suffix"]])
-        shares, some = _shares(logs), rows["grams"].to_numpy() > 0
+        shares, some = _shares(logs), rows["letters"].to_numpy() > 0
         return pd.DataFrame({"lang": names[np.where(some, shares.argmax(axis=1), n)],
                              "probability": np.where(some, shares.max(axis=1), 0.0),
                              "text_lang": names[np.where(some, alone.argmax(axis=1), n)]})
 
-    evidence = F.struct("grams", "declared", "suffix", "likelihood", "alone", "of_host", "of_domain")
+    evidence = F.struct("letters", "declared", "suffix", "likelihood", "alone", "of_host", "of_domain")
     return rows.select(F.col("id").alias(id_col), fuse(evidence).alias("found")).select(id_col, "found.*")
 
 
