@@ -20,8 +20,6 @@ from modelyard.operators.ordering import BROADCAST_ROWS, exact_quantiles, with_p
 
 # Text that stands for a missing level in label encoding.
 MISSING_LEVEL = "-999"
-# Most one-hot levels per feature; beyond it the encoding is refused.
-MAX_ONE_HOT_LEVELS = 1000
 
 
 def _attach(df: DataFrame, mapping: DataFrame, on: list[str]) -> DataFrame:
@@ -94,13 +92,10 @@ def factorize(df: DataFrame, features: Sequence[str], order_by: Sequence[str]) -
 
 # ------------------------------------------------------------------ one-hot
 
-def one_hot_levels(df: DataFrame, feature: str, max_levels: int = MAX_ONE_HOT_LEVELS) -> list[str]:
-    """Sorted distinct non-null levels (binary order), refusing more than ``max_levels``."""
+def one_hot_levels(df: DataFrame, feature: str) -> list[str]:
+    """Sorted distinct non-null levels (binary order); each one becomes a column name."""
     lv = df.select(F.col(feature).cast("string").alias("l")).filter(F.col("l").isNotNull()).distinct()
-    rows = lv.limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"{feature} has more than {max_levels} levels; one-hot refused")
-    return sorted((r["l"] for r in rows), key=lambda s: s.encode("utf-8"))
+    return sorted((r["l"] for r in lv.collect()), key=lambda s: s.encode("utf-8"))
 
 
 def one_hot(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -102,10 +102,9 @@ def position_cut(position: Column, n: int, fractions: Sequence[float]) -> Column
 
 def equal_slices(position: Column, n: int, k: int) -> Column:
     """Slice c of k holding positions [floor(c n / k), floor((c + 1) n / k)), in integers."""
-    out = F.lit(0)
-    for c in range(1, k):
-        out = out + F.when(position >= F.lit((c * n) // k), 1).otherwise(0)
-    return out.cast("int")
+    reached = F.lit(k).cast("long") * (position.cast("long") + 1) - 1
+    size = F.lit(max(n, 1)).cast("long")
+    return ((reached - reached % size) / size).cast("int")
 
 
 def exact_quantiles(long_df: DataFrame, value: str, probs: Sequence[float],

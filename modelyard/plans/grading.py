@@ -13,7 +13,7 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modelyard.functions.grading import (GRADE_BOUNDS, OUT_OF_BAND_FACTOR, class_weight,
+from modelyard.functions.grading import (OUT_OF_BAND_FACTOR, class_weight,
                                          quadratic_kappa, sample_weight, score_to_class)
 from modelyard.functions.keyed_random import uniform
 from modelyard.operators.curves import auc_ks, class_counts
@@ -395,60 +395,3 @@ def append_sources(spark: SparkSession, sf_dir: str, fraction: float = 0.1, seed
               .select("image_id", "path", score_to_class(F.col("score")).alias("label"),
                       F.lit("pseudo").alias("origin")))
     return cur.unionByName(prev).unionByName(pseudo)
-
-
-__all__ = ["GRADE_BOUNDS"]
-
-
-# Reference SQL (DuckDB dialect) stating what the grading queries return; tests compare the two.
-SCORE_TO_CLASS_SQL = """
-SELECT image_id, model, fold, tta, score,
-       CASE WHEN score IS NOT NULL THEN CAST((score >= 0.7) AS INT) + CAST((score >= 1.5) AS INT)
-                                        + CAST((score >= 2.5) AS INT) + CAST((score >= 3.25) AS INT) END AS class
-FROM grade_scores
-"""
-
-MODEL_DISAGREEMENT_SQL = """
-WITH s AS (SELECT DISTINCT ON (image_id, model, fold, tta) * FROM grade_scores),
-     m AS (SELECT model, image_id, avg(score) AS score FROM s GROUP BY model, image_id)
-SELECT image_id, count(*) AS n_models, avg(score) AS mean, stddev_pop(score) AS std_pop,
-       max(score) - min(score) AS range
-FROM m GROUP BY image_id
-"""
-
-CONFUSION_MATRIX_SQL = """
-WITH s AS (SELECT DISTINCT ON (image_id, model, fold, tta) * FROM grade_scores),
-     b AS (SELECT image_id, avg(score) AS score FROM s GROUP BY image_id),
-     g AS (SELECT r.diagnosis,
-                  CAST((score >= 0.7) AS INT) + CAST((score >= 1.5) AS INT) + CAST((score >= 2.5) AS INT)
-                  + CAST((score >= 3.25) AS INT) AS class
-           FROM b JOIN retina_images r USING (image_id) WHERE r.diagnosis IS NOT NULL)
-SELECT diagnosis, class AS predicted, count(*) AS n,
-       (SELECT avg(CAST(class = diagnosis AS DOUBLE)) FROM g) AS accuracy
-FROM g GROUP BY diagnosis, class ORDER BY diagnosis, predicted
-"""
-
-QUADRATIC_KAPPA_SQL = """
-WITH s AS (SELECT DISTINCT ON (image_id, model, fold, tta) * FROM grade_scores),
-     m AS (SELECT model, image_id, avg(score) AS score FROM s GROUP BY model, image_id),
-     g AS (SELECT m.model, CAST(r.diagnosis AS DOUBLE) AS y,
-                  CAST(CAST((score >= 0.7) AS INT) + CAST((score >= 1.5) AS INT) + CAST((score >= 2.5) AS INT)
-                       + CAST((score >= 3.25) AS INT) AS DOUBLE) AS p
-           FROM m JOIN retina_images r USING (image_id) WHERE r.diagnosis IS NOT NULL),
-     a AS (SELECT model, count(*) AS n, avg((y - p) * (y - p)) AS e, avg(y * y) + avg(p * p) - 2 * avg(y) * avg(p) AS d
-           FROM g GROUP BY model)
-SELECT model, n, CASE WHEN d <> 0 THEN 1 - e / d END AS kappa FROM a ORDER BY model
-"""
-
-WEIGHTED_MSE_SQL = """
-WITH s AS (SELECT DISTINCT ON (image_id, model, fold, tta) * FROM grade_scores),
-     g AS (SELECT s.model, s.score, r.diagnosis,
-                  CAST((score >= 0.7) AS INT) + CAST((score >= 1.5) AS INT) + CAST((score >= 2.5) AS INT)
-                  + CAST((score >= 3.25) AS INT) AS class
-           FROM s JOIN retina_images r USING (image_id) WHERE r.diagnosis IS NOT NULL),
-     e AS (SELECT model, power(score - diagnosis, 2) * CASE WHEN class <> diagnosis THEN 1.3 ELSE 1.0 END AS err,
-                  CASE diagnosis WHEN 0 THEN 1.0 WHEN 1 THEN 1.2 WHEN 2 THEN 1.1 WHEN 3 THEN 1.2 WHEN 4 THEN 2.0 END AS w
-           FROM g)
-SELECT model, count(*) AS n, avg(err) AS mean_err, sum(err) AS sum_err, sum(w * err) / sum(w) AS weighted_mean
-FROM e GROUP BY model ORDER BY model
-"""

@@ -152,11 +152,13 @@ def out_of_fold_scores(spark: SparkSession, sf_dir: str, k: int = 5, seeds: tupl
     rows, numeric = time_split(spark, sf_dir, 1.0)
     n = rows.count()
     rows = rows.withColumn("fold", fold_of_position(F.col("position"), n, k))
-    prep = M.prepare(rows, "is_train", numeric, MODEL_CATEGORICALS, keep=["app_id", "label", "fold"])
-    data = materialize(prep.rows)
     parts = []
-    for seed in seeds:
-        for f in range(k):
+    for f in range(k):
+        # Fills and codes are learned without the fold that is scored.
+        prep = M.prepare(rows.withColumn("is_train", F.col("fold") != f), "is_train", numeric, MODEL_CATEGORICALS,
+                         keep=["app_id", "label", "fold"])
+        data = materialize(prep.rows)
+        for seed in seeds:
             model = M.fit_pipeline(data.filter(F.col("fold") != f), prep.numeric, prep.categorical,
                                    M.gbt(seed=seed, max_iter=max_iter))
             scored = M.positive_probability(model.transform(data.filter(F.col("fold") == f)))

@@ -125,37 +125,36 @@ def random_feature_baseline(spark: SparkSession, sf_dir: str, n_features: int =
     return summary.join(q, "measure", "left").orderBy("measure")
 
 
-# Numeric features combined pairwise by the interaction search.
-INTERACTION_FEATURES = ["amount", "income", "balance", "age", "bureau_score", "util_ratio"]
-
-
 def interaction_search(spark: SparkSession, sf_dir: str, gain_percent: float = 1.4, na_threshold: float = 0.98,
-                       sample_share: float = 0.7, seed: int = 42, null_free_parents: bool = False) -> DataFrame:
-    """AUC of every pairwise combination on a keyed 70% sample, kept when it beats both parents.
+                       seed: int = 42, null_free_parents: bool = False) -> DataFrame:
+    """AUC of every pairwise combination of numeric features on a bootstrap, kept when it beats both parents.
+
+    The bootstrap draws with replacement: each application has a keyed Poisson weight.
 
     A candidate is skipped when its non-null share is below ``na_threshold`` or all
     its values sum to 0; it is kept when |auc - 0.5| exceeds both parents' by
     ``gain_percent / 100``.  With ``null_free_parents`` only parents without
     nulls in the sample are combined.
     """
-    from modelyard.functions.keyed_random import uniform
+    from modelyard.functions.keyed_random import poisson_one
     from modelyard.operators.curves import auc_ks, class_counts
     from modelyard.operators.longform import numeric_long
     from modelyard.plans.preparation import pair_features_long
 
     apps = load_current_applications(spark, sf_dir).filter(F.col("target").isNotNull())
-    sample = apps.filter(uniform(seed, "sample", F.col("app_id")) < sample_share)
-    feats = list(INTERACTION_FEATURES)
+    sample = apps.withColumn("w", poisson_one(seed, F.lit(0), F.col("app_id"))).filter(F.col("w") > 0)
+    feats = list(NUMERIC_FEATURES)
     if null_free_parents:
         nulls = sample.agg(*[F.count_if(F.col(f).isNull()).alias(f) for f in feats]).collect()[0]
         feats = [f for f in feats if nulls[f] == 0]
-    parents = auc_ks(class_counts(numeric_long(sample, feats, ids=["target"]), "value", "target", by=["feature"]),
-                     by=["feature"]).select("feature", F.col("auc").alias("p_auc"))
-    pairs = pair_features_long(sample.select("target", *feats), feats, ["target"])
-    rows = sample.count()
+    parents = auc_ks(class_counts(numeric_long(sample, feats, ids=["target", "w"]), "value", "target", by=["feature"],
+                                  weight="w"), by=["feature"]).select("feature", F.col("auc").alias("p_auc"))
+    pairs = pair_features_long(sample.select("target", "w", *feats), feats, ["target", "w"])
+    rows = sample.agg(F.sum("w")).first()[0] or 0
     stats = pairs.groupBy("x_name", "y_name", "combo").agg(
-        F.count("value").alias("n_non_null"), F.sum("value").alias("_sum"))
-    aucs = auc_ks(class_counts(pairs, "value", "target", by=["x_name", "y_name", "combo"]),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("w")).otherwise(0)).alias("n_non_null"),
+        F.sum(F.col("value") * F.col("w")).alias("_sum"))
+    aucs = auc_ks(class_counts(pairs, "value", "target", by=["x_name", "y_name", "combo"], weight="w"),
                   by=["x_name", "y_name", "combo"]).select("x_name", "y_name", "combo", "auc")
     px = parents.select(F.col("feature").alias("x_name"), F.col("p_auc").alias("auc_x"))
     py = parents.select(F.col("feature").alias("y_name"), F.col("p_auc").alias("auc_y"))

@@ -39,7 +39,7 @@ def split_lines(lines: DataFrame, sep: str = ";") -> tuple[DataFrame, DataFrame]
         "file_name", F.split(F.col("line"), pattern, -1).alias("header")).dropDuplicates(["file_name"])
     data = lines.filter(F.col("line_no") > 0).select(
         "file_name", "line_no", "line", F.split(F.col("line"), pattern, -1).alias("fields"))
-    return data.join(F.broadcast(headers), "file_name", "left"), headers
+    return data.join(headers, "file_name", "left"), headers
 
 
 def _parse(raw: Column, dtype: str) -> tuple[Column, Column]:

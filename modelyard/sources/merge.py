@@ -26,9 +26,13 @@ from modelyard.session import materialize
 from modelyard.sinks import publish_table, read_published
 
 
-def row_digest(cols: Sequence[str]) -> Column:
-    """SHA-256 of the row's JSON text: equal digests mean equal rows."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of the row's JSON text: equal digests mean equal rows.
+
+    Timestamps enter as microseconds, since JSON text would cut them to milliseconds.
+    """
+    exact = [F.unix_micros(F.col(c)).alias(c) if kind == "timestamp" else F.col(c) for c, kind in df.dtypes]
+    return F.sha2(F.to_json(F.struct(*exact)), 256)
 
 
 # ------------------------------------------------------------------ current rows
@@ -40,7 +44,7 @@ def merge_current(stored: DataFrame | None, versions: DataFrame | None, loads: D
     ``order`` ranks a key's rows, best first; the row digest breaks remaining ties.
     """
     cols = loads.columns
-    incoming = loads.withColumn("_digest", row_digest(cols))
+    incoming = loads.withColumn("_digest", row_digest(loads))
     new_versions = incoming.select(key, "_digest").distinct()
     if versions is not None:
         new_versions = versions.select(key, "_digest").unionByName(new_versions).distinct()
