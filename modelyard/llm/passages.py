@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelyard.llm.byteblocks import BYTE_CODES, SPACE_BYTES, Block, range_hashes, text_blocks
+from modelyard.llm.tables import saved
 from modelyard.tables import read_table
 
 # A cut has the largest hash within this many bytes on both sides; chunks are about twice as long.
@@ -108,7 +109,8 @@ def repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     cut = chunks(df, id_col, text_col)
     shared = (cut.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
               .filter("first_id < last_id").drop("last_id"))
-    found = cut.join(shared, "digest").drop("digest").distinct()
+    # Read back from a table, both sides of the join are plain shuffles, whose hot digests Spark can split.
+    found = cut.join(saved(shared, "shared_chunks"), "digest").drop("digest").distinct()
     order = Window.partitionBy("id").orderBy("at", "chars")
     # A new passage begins where a chunk does not follow the one before.
     begins = F.coalesce(F.col("at") != F.lag(F.col("at") + F.col("chars")).over(order), F.lit(True))
