@@ -10,8 +10,8 @@ The work narrows in steps, each exact:
 
 1. Documents with equal sets become one class.
 2. A shingle that only one class has is dead: it can't be shared.  A class with more dead shingles
-   than the threshold lets two sets differ by has no links.  A fixed sixth of all shingles, chosen by
-   hash, already rules out most classes; the rest are then looked at in full.
+   than the threshold lets two sets differ by has no links.  A part of all shingles, chosen by hash,
+   already rules out most classes; the rest are then looked at in full.
 3. Prefixes of the remaining classes give candidates.  First only neighbours in each shingle's list
    are verified.  Classes that these links already connect need no further check against each
    other, so large groups of copies don't produce all their pairs; all other candidates are verified.
@@ -34,8 +34,8 @@ from modelyard.tables import read_table
 
 WORDS = 3
 PERCENT = 90
-# Shingles whose hash is below this share of the range are looked at first.
-FIRST_LOOK = 1 / 6
+# The share of shingles that is looked at first, as a multiple of the share by which similar sets may differ.
+FIRST_LOOK = 1.6
 # A prefix grows by one member for each so many candidates that its members are expected to bring.
 CHEAP_CANDIDATES = 32
 MOST_MATCHES = 64
@@ -45,7 +45,8 @@ _LOWER = BYTE_CODES[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
 
 
 def _odd(i: int) -> np.uint64:
-    return np.uint64(0x9E3779B97F4A7C15 * (2 * i + 1) % 2 ** 64)
+    """Odd factor of the i-th word; without simple sums among them, so repeated words can't cancel out."""
+    return mix(np.array([i + 1], dtype=np.uint64))[0] | np.uint64(1)
 
 
 def shingle_sets(column: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
@@ -73,25 +74,38 @@ def shingle_sets(column: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
 
 
 def _summaries(df: DataFrame, words: int) -> DataFrame:
-    """Per row: id, n (set size), two digests of the set, and the shingles of the first look."""
-    below = np.uint64(int(FIRST_LOOK * 2.0 ** 64))
-
+    """Per row: id, n (set size) and two digests of the set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, one, two, few = [], [], [], []
+            n, one, two = [], [], []
             for s in shingle_sets(batch.column(1), words):
                 n.append(len(s))
                 one.append(s.sum(dtype=np.uint64))
                 two.append(mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-                few.append(s[:np.searchsorted(s, below)].view(np.int64))
-            ends = np.concatenate([[0], np.cumsum([len(f) for f in few])]).astype(np.int32)
             yield pa.record_batch(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)),
-                 pa.array(np.array(two, np.uint64).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*few, np.zeros(0, np.int64)])))],
-                names=["id", "n", "one", "two", "few"])
+                 pa.array(np.array(two, np.uint64).view(np.int64))], names=["id", "n", "one", "two"])
+
+    return df.mapInArrow(run, "id long, n long, one long, two long")
+
+
+def _dead_counts(texts: DataFrame, words: int, share: float) -> DataFrame:
+    """How many shingles of the first look only one class has: one (its digest), dead."""
+    below = np.uint64(min(int(share * 2.0 ** 64), 2 ** 64 - 1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                sets = [s for s in shingle_sets(batch.column(1).slice(at, 1024), words) if len(s)]
+                one = np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
+                few = [s[:np.searchsorted(s, below)] for s in sets]
+                yield pa.record_batch([pa.array(np.repeat(one, [len(f) for f in few]).view(np.int64)),
+                                       pa.array(np.concatenate([*few, np.zeros(0, np.uint64)]).view(np.int64))], names=["one", "s"])
 
-    return df.mapInArrow(run, "id long, n long, one long, two long, few array<long>")
+    look = texts.mapInArrow(run, "one long, s long")
+    # A dead shingle's smallest and largest class are the same, which also tells whose it is.
+    return (look.groupBy("s").agg(F.min("one").alias("one"), F.max("one").alias("last")).filter("one = last")
+            .groupBy("one").agg(F.count("*").alias("dead")))
 
 
 def _members(df: DataFrame, words: int) -> DataFrame:
@@ -127,17 +141,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         shared * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b")
 
 
-def class_links(classes: DataFrame, texts: DataFrame, first_look: DataFrame, words: int, percent: int) -> DataFrame:
+def class_links(classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Components of the classes that have links: node, component.
 
-    ``classes`` has rep and n; ``texts`` id and text; ``first_look`` id, one, n and few for every document.
+    ``classes`` has rep (the smallest id), n and one (the set's digest); ``texts`` has id and text.
     """
-    sample = first_look.select("id", "one", F.explode("few").alias("s"))
-    alive = sample.groupBy("s").agg(F.min("one").alias("a"), F.max("one").alias("b")).filter("a <> b").select("s")
-    alive = sample.join(alive, "s").groupBy("id").agg(F.count_distinct("s").alias("alive"))
     may_differ = F.col("n") - _least_of(F.col("n"), percent)
-    left = (classes.join(first_look.select("id", F.size("few").alias("looked")), F.col("rep") == F.col("id"))
-            .join(alive, "id", "left").filter(F.col("looked") - F.coalesce("alive", F.lit(0)) <= may_differ))
+    dead = _dead_counts(texts, words, FIRST_LOOK * (100 - percent) / 100)
+    left = (classes.join(dead, "one", "left").filter(F.coalesce("dead", F.lit(0)) <= may_differ)
+            .select(F.col("rep").alias("id")))
 
     # All shingles of the remaining classes, rare ones first; those without a partner are only counted.
     members = saved(_members(pick_ids(texts, left, "id"), words), "members")
@@ -195,8 +207,7 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     known = summaries.filter("id is not null and n > 0")
     key = ["n", "one", "two"]
     classes = saved(known.groupBy(*key).agg(F.min("id").alias("rep")), "set_classes")
-    linked = class_links(classes.select("rep", "n"), texts.filter("id is not null"), known.select("id", "one", "n", "few"),
-                         words, percent)
+    linked = class_links(classes.select("rep", "n", "one"), texts.filter("id is not null"), words, percent)
     groups = classes.join(linked, F.col("rep") == F.col("node"), "left").select(
         *[F.col(k).alias(f"_{k}") for k in key], F.coalesce("component", "rep").alias("component_id"))
     same = [F.col(k) == F.col(f"_{k}") for k in key]
