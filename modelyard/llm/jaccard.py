@@ -13,8 +13,9 @@ The work narrows in steps, each exact:
    than the threshold lets two sets differ by has no links.  A part of all shingles, chosen by hash,
    already rules out most classes; the rest are then looked at in full.
 3. Prefixes of the remaining classes give candidates.  First only neighbours in each shingle's list
-   are verified.  Classes that these links already connect need no further check against each
-   other, so large groups of copies don't produce all their pairs; all other candidates are verified.
+   are verified, then each class against the plainest one of the list.  Classes that these links
+   already connect need no further check against each other, so large groups of copies don't produce
+   all their pairs; all other candidates are verified.
 4. Links become connected components.
 """
 
@@ -40,6 +41,9 @@ FIRST_LOOK = 1.6
 CHEAP_CANDIDATES = 32
 MOST_MATCHES = 64
 
+# The first look drops so many bits of each shingle's hash: shingles that then coincide only count as shared.
+SHORTER = np.uint64(16)
+
 _IS_WORD = ~np.isin(np.arange(256), SPACE_BYTES)
 _LOWER = BYTE_CODES[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
 
@@ -98,7 +102,7 @@ def _dead_counts(texts: DataFrame, words: int, share: float) -> DataFrame:
             for at in range(0, batch.num_rows, 1024):
                 sets = [s for s in shingle_sets(batch.column(1).slice(at, 1024), words) if len(s)]
                 one = np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
-                few = [s[:np.searchsorted(s, below)] for s in sets]
+                few = [s[:np.searchsorted(s, below)] >> SHORTER for s in sets]
                 yield pa.record_batch([pa.array(np.repeat(one, [len(f) for f in few]).view(np.int64)),
                                        pa.array(np.concatenate([*few, np.zeros(0, np.uint64)]).view(np.int64))], names=["one", "s"])
 
@@ -141,6 +145,19 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         shared * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b")
 
 
+def _unordered(pairs: DataFrame) -> DataFrame:
+    """Each pair once, its smaller id first."""
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _lists_to_join(posted: DataFrame, joined: DataFrame) -> DataFrame:
+    """Postings, with their component, of the shingles whose list holds more than one component."""
+    posted = (posted.join(joined, F.col("id") == F.col("node"), "left")
+              .withColumn("component", F.coalesce("component", "id")).drop("node"))
+    several = posted.groupBy("s").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
+    return posted.join(several.select("s"), "s")
+
+
 def class_links(classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Components of the classes that have links: node, component.
 
@@ -163,20 +180,24 @@ def class_links(classes: DataFrame, texts: DataFrame, words: int, percent: int)
     sets = saved(sets.withColumn("matches", F.least(F.lit(1) + grown, F.lit(MOST_MATCHES), _least_of(F.col("n"), percent)))
                  .select("id", "n", "dead", "matches", F.transform("m", lambda m: m["s"]).alias("members"),
                          prefix.cast("int").alias("reach")), "sets")
-    # Similar sets meet in a member of their shortest prefixes; the longer ones are compared when they do.
-    posted = sets.select("id", "n", "dead", "matches",
-                         F.slice("members", 1, (F.col("reach") + F.col("matches") - 1).cast("int")).alias("prefix"),
-                         F.explode(F.slice("members", 1, F.col("reach"))).alias("s"))
+    posted = sets.select("id", "n", "dead", F.explode(F.slice("members", 1, F.col("reach"))).alias("s"))
 
     near = Window.partitionBy("s").orderBy("dead", "n", "id")
-    neighbours = (posted.select(F.lag("id").over(near).alias("a"), F.col("id").alias("b")).filter("a is not null")
-                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    first = saved(_verified(neighbours, sets, percent), "neighbour_links")
-    joined = components(first)
-
-    posted = posted.join(joined, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id")).drop("node")
-    mixed = posted.groupBy("s").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi").select("s")
-    posted = saved(posted.join(mixed, "s"), "postings")
+    neighbours = posted.select(F.lag("id").over(near).alias("a"), F.col("id").alias("b")).filter("a is not null")
+    links = saved(_verified(_unordered(neighbours), sets, percent), "neighbour_links")
+
+    # Copies that were changed in different places may not resemble each other, but do resemble the plainest one.
+    open_lists = saved(_lists_to_join(posted, components(links)), "open_lists")
+    plainest = open_lists.groupBy("s").agg(F.min(F.struct("dead", "id", "component")).alias("first"))
+    to_plainest = (open_lists.join(plainest, "s").filter("first.component <> component")
+                   .select(F.col("first.id").alias("a"), F.col("id").alias("b")))
+    links = saved(links.union(_verified(_unordered(to_plainest), sets, percent)), "plainest_links")
+    open_lists = _lists_to_join(open_lists.drop("component"), components(links)).select("id", "s", "component")
+
+    # Similar sets meet in a member of their shortest prefixes; the longer ones are compared when they do.
+    prefixes = sets.select("id", "n", "dead", "matches",
+                           F.slice("members", 1, (F.col("reach") + F.col("matches") - 1).cast("int")).alias("prefix"))
+    posted = saved(open_lists.join(prefixes, "id"), "postings")
     x, y = posted.alias("x"), posted.alias("y")
     n_x, n_y = F.col("x.n"), F.col("y.n")
     shared = _least_shared(n_x, n_y, percent)
@@ -190,7 +211,7 @@ def class_links(classes: DataFrame, texts: DataFrame, words: int, percent: int)
     # A pair meets in the list of every member that both prefixes hold; it is taken from the first one only.
     pairs = (x.join(y, (F.col("x.s") == F.col("y.s")) & able & (F.size(common) >= needed) & (F.get(common, F.lit(0)) == F.col("x.s")))
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
-    return components(first.union(_verified(saved(pairs, "candidates"), sets, percent)))
+    return components(links.union(_verified(saved(pairs, "candidates"), sets, percent)))
 
 
 def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
