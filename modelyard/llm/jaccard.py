@@ -99,8 +99,8 @@ def _dead_counts(texts: DataFrame, words: int, share: float) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                sets = [s for s in shingle_sets(batch.column(1).slice(at, 1024), words) if len(s)]
+            for at in range(0, batch.num_rows, 128):
+                sets = [s for s in shingle_sets(batch.column(1).slice(at, 128), words) if len(s)]
                 one = np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
                 few = [s[:np.searchsorted(s, below)] >> SHORTER for s in sets]
                 yield pa.record_batch([pa.array(np.repeat(one, [len(f) for f in few]).view(np.int64)),
@@ -116,8 +116,8 @@ def _members(df: DataFrame, words: int) -> DataFrame:
     """One row per shingle: id, n, s."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in range(0, batch.num_rows, 256):
-                part = batch.slice(block, 256)
+            for block in range(0, batch.num_rows, 128):
+                part = batch.slice(block, 128)
                 sets = list(shingle_sets(part.column(1), words))
                 size = np.array([len(s) for s in sets])
                 yield pa.record_batch([part.column(0).take(pa.array(np.repeat(np.arange(len(sets)), size))),
