@@ -1,6 +1,6 @@
 """Array views of text columns: many texts are handled per numpy call.
 
-A text column of an Arrow batch is cut into blocks of a few megabytes.  Each block
+A text column of an Arrow batch is cut into blocks of a quarter of a megabyte.  Each block
 is one array of UTF-8 bytes with the offset at which every row starts, so hashing
 and splitting run over all rows of the block at once.  Memory stays bounded by the
 block size, or by the longest single text.
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 SPACE_BYTES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
@@ -80,7 +80,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_CACHED.get("up", ())) < n:
         size = max(n, BLOCK_BYTES + 1)
         up, down = _powers(_MULTIPLIER, size), _powers(_INVERSE, size)
-        if n > 4 * BLOCK_BYTES:  # one very long text: not worth keeping
+        if n > 16 * BLOCK_BYTES:  # one very long text: not worth keeping
             return up, down
         _CACHED.update(up=up, down=down)
     return _CACHED["up"], _CACHED["down"]

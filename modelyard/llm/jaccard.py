@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.byteblocks import BYTE_CODES, SPACE_BYTES, mix, range_hashes, text_blocks, word_ranges
 from modelyard.llm.components import components
-from modelyard.llm.tables import pick_ids, saved
+from modelyard.llm.tables import batches_of, pick_ids, saved
 from modelyard.tables import read_table
 
 WORDS = 3
@@ -40,6 +40,8 @@ FIRST_LOOK = 1.6
 # A prefix grows by one member for each so many candidates that its members are expected to bring.
 CHEAP_CANDIDATES = 32
 MOST_MATCHES = 64
+# Texts that a Python worker holds at a time.
+BATCH_TEXTS = 1000
 
 # The first look drops so many bits of each shingle's hash: shingles that then coincide only count as shared.
 SHORTER = np.uint64(16)
@@ -224,6 +226,12 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     nothing.  Repeated rows each give one row.  Ids are whole numbers; other columns are ignored.
     """
     texts = df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    with batches_of(df.sparkSession, BATCH_TEXTS):
+        return _groups(texts, words, percent).withColumnRenamed("id", id_col)
+
+
+def _groups(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Set size and group of every text: id, n_shingles, component_id."""
     summaries = saved(_summaries(texts, words), "set_summaries")
     known = summaries.filter("id is not null and n > 0")
     key = ["n", "one", "two"]
@@ -233,7 +241,7 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         *[F.col(k).alias(f"_{k}") for k in key], F.coalesce("component", "rep").alias("component_id"))
     same = [F.col(k) == F.col(f"_{k}") for k in key]
     rows = summaries.select("id", *key).join(groups, same[0] & same[1] & same[2], "left")
-    return rows.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
+    return rows.select("id", F.col("n").alias("n_shingles"),
                        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
 
 

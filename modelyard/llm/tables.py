@@ -8,7 +8,10 @@ true sizes when it plans the next join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.session import scratch_path
@@ -16,6 +19,23 @@ from modelyard.session import scratch_path
 
 # Lists of ids up to this length (16 bytes each) are broadcast.
 BROADCAST_IDS = 2_000_000
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs that run within this block hand at most so many rows to Python at a time.
+
+    Whole texts are wide, so Spark's usual 10,000 rows would take much memory on both sides.  A smaller
+    setting of the session stays, and the session's own value is put back at the end.
+    """
+    before = spark.conf.get(BATCH_ROWS)
+    usual = int(before)
+    spark.conf.set(BATCH_ROWS, rows if usual <= 0 else min(rows, usual))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
