@@ -14,8 +14,10 @@ import hashlib
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ NAME_WEIGHTS = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "
                 "signing": 0.6, "access": 0.5, "api": 0.5, "key": 0.5, "salt": 0.6}
 LEAST_SCORE = 0.6
 LEAST_LENGTH = 6
+# Texts that are cleaned and handed back at a time.
+PART_TEXTS = 256
 
 _NAME_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_.-")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
@@ -141,9 +145,11 @@ def redacted(text: str | None) -> str | None:
 
 def redact_column(text: Column) -> Column:
     """Column function for ``redacted``, run on Arrow batches."""
-    @F.pandas_udf("string")
-    def clean(texts: pd.Series) -> pd.Series:
-        return texts.map(redacted)
+    @F.arrow_udf("string")
+    def clean(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            for at in range(0, len(column), PART_TEXTS):
+                yield pa.array([redacted(t) for t in column.slice(at, PART_TEXTS).to_pylist()], pa.string())
 
     return clean(text)
 

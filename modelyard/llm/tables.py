@@ -22,16 +22,21 @@ BROADCAST_IDS = 2_000_000
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-@contextmanager
-def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Jobs that run within this block hand at most so many rows to Python at a time.
+def limit_batches(spark: SparkSession, rows: int) -> str:
+    """Let Spark hand at most so many rows to Python at a time in this session; returns the setting before.
 
-    Whole texts are wide, so Spark's usual 10,000 rows would take much memory on both sides.  A smaller
-    setting of the session stays, and the session's own value is put back at the end.
+    Whole texts are wide, so Spark's usual 10,000 rows take much memory on both sides.  A smaller setting stays.
     """
     before = spark.conf.get(BATCH_ROWS)
-    usual = int(before)
-    spark.conf.set(BATCH_ROWS, rows if usual <= 0 else min(rows, usual))
+    if not 0 < int(before) <= rows:
+        spark.conf.set(BATCH_ROWS, rows)
+    return before
+
+
+@contextmanager
+def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """The same for the jobs that run within this block only."""
+    before = limit_batches(spark, rows)
     try:
         yield
     finally:
