@@ -101,10 +101,11 @@ def repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       least_words: int = LEAST_WORDS) -> DataFrame:
     """One row per place of a passage that other ids hold too: id, start, end, words, first_id.
 
-    ``start`` and ``end`` count characters.  ``first_id`` is the smallest id that holds a part of the
-    passage; where it is the row's own, the place is the one to keep.  Repeats within one id alone,
-    null ids, and null or empty texts give no rows.  Rows that share an id count as one document.
-    Other columns are ignored.
+    ``start`` and ``end`` count characters.  ``first_id`` is the smallest id that holds the passage;
+    where it is the row's own, the place is the one to keep.  Repeated text whose parts have different
+    first ids gives one row per part, and ``least_words`` counts for all of it, so a part may be shorter.
+    Repeats within one id alone, null ids, and null or empty texts give no rows.  Rows that share an id
+    count as one document.  Other columns are ignored.
     """
     cut = chunks(df, id_col, text_col)
     shared = (cut.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
@@ -112,35 +113,47 @@ def repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Read back from a table, both sides of the join are plain shuffles, whose hot digests Spark can split.
     found = cut.join(saved(shared, "shared_chunks"), "digest").drop("digest").distinct()
     order = Window.partitionBy("id").orderBy("at", "chars")
-    # A new passage begins where a chunk does not follow the one before.
-    begins = F.coalesce(F.col("at") != F.lag(F.col("at") + F.col("chars")).over(order), F.lit(True))
-    return (found.withColumn("begins", begins.cast("long"))
-            .withColumn("passage", F.sum("begins").over(order))
-            .groupBy("id", "passage")
-            .agg(F.min("at").alias("start"), F.max(F.col("at") + F.col("chars")).alias("end"),
-                 F.sum("words").alias("words"), F.min("first_id").alias("first_id"))
-            .filter(F.col("words") >= least_words).drop("passage").withColumnRenamed("id", id_col))
+    # A run ends where a chunk does not follow the one before, a passage also where another id is the first.
+    apart = F.coalesce(F.col("at") != F.lag(F.col("at") + F.col("chars")).over(order), F.lit(True))
+    other = apart | (F.col("first_id") != F.lag("first_id").over(order))
+    run_words = F.sum("words").over(Window.partitionBy("id", "run"))
+    return (found.withColumn("apart", apart.cast("long")).withColumn("other", other.cast("long"))
+            .withColumn("run", F.sum("apart").over(order)).withColumn("passage", F.sum("other").over(order))
+            .groupBy("id", "run", "passage", "first_id")
+            .agg(F.min("at").alias("start"), F.max(F.col("at") + F.col("chars")).alias("end"), F.sum("words").alias("words"))
+            .withColumn("run_words", run_words).filter(F.col("run_words") >= least_words)
+            .select(F.col("id").alias(id_col), "start", "end", "words", "first_id"))
 
 
 def without_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``df`` with repeated passages cut from every text but those of the first id that holds them."""
+    """``df`` with repeated passages cut from every text but those of the first id that holds them.
+
+    Neighbouring passages are cut as one; what is shorter than ``LEAST_WORDS`` between kept text stays.
+    """
     extra = repeated_passages(df, id_col, text_col).filter(F.col("first_id") != F.col(id_col))
-    cuts = extra.groupBy(F.col(id_col).alias("_cut_id")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cuts"))
+    cuts = extra.groupBy(F.col(id_col).alias("_cut_id")).agg(F.sort_array(F.collect_list(F.struct("start", "end", "words"))).alias("_cuts"))
 
     @F.pandas_udf("string")
-    def keep(texts: pd.Series, cuts: pd.Series) -> pd.Series:
+    def keep(texts: pd.Series, found: pd.Series) -> pd.Series:
         out = []
-        for text, spans in zip(texts, cuts):
-            at, parts = 0, []
+        for text, spans in zip(texts, found):
+            cuts: list[list[int]] = []
             for span in spans:
-                parts.append(text[at:span["start"]])
-                at = max(at, span["end"])
+                if cuts and span["start"] <= cuts[-1][1]:
+                    cuts[-1] = [cuts[-1][0], max(cuts[-1][1], span["end"]), cuts[-1][2] + span["words"]]
+                else:
+                    cuts.append([span["start"], span["end"], span["words"]])
+            at, parts = 0, []
+            for start, end, n_words in cuts:
+                if n_words >= LEAST_WORDS:
+                    parts.append(text[at:start])
+                    at = end
             out.append("".join([*parts, text[at:]]))
         return pd.Series(out, dtype=object)
 
     joined = df.join(cuts, F.col(id_col) == F.col("_cut_id"), "left")
     text = F.when(F.col("_cuts").isNull(), F.col(text_col)).otherwise(
-        keep(F.coalesce(F.col(text_col), F.lit("")), F.coalesce(F.col("_cuts"), F.array().cast("array<struct<start:int,end:int>>"))))
+        keep(F.coalesce(F.col(text_col), F.lit("")), F.coalesce(F.col("_cuts"), F.array().cast("array<struct<start:int,end:int,words:bigint>>"))))
     return joined.withColumn(text_col, text).select(*[f"`{c}`" for c in df.columns])
 
 
