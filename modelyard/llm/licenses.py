@@ -1,11 +1,13 @@
 """Licence notices in texts: fixed phrases, and an exact set-similarity join with notice templates.
 
-Phrases are found where their words stand one after another.  The join finds every line
-that holds at least ``LEAST_CONTAINED`` of a template's distinct words, in any order and with
-other words between them.  Template words are ordered from rare to frequent by their counts
-over all texts.  A line can only reach the threshold if it holds one of the template's first
+Phrases are found where their words stand one after another.  The join compares blocks: each
+line with the words that follow it, as many as the longest template has, so that a notice may
+be wrapped over any number of lines.  It finds every block that holds at least
+``LEAST_CONTAINED`` of a template's distinct words, in any order and with other words between
+them.  Template words are ordered from rare to frequent by their counts
+over all texts.  A block can only reach the threshold if it holds one of the template's first
 few (rarest) words, has enough template words at all, and has enough of them left after the
-first shared one; the lines that pass these three filters are compared in full.
+first shared one; the blocks that pass these three filters are compared in full.
 
 Everything runs in Spark SQL functions.  The templates are a constant of this module, so the
 tables made from them are small whatever the corpus.
@@ -31,7 +33,7 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Notices as they commonly stand in one line of a text, with the label each one gives.
+# Notices as they commonly stand in texts, with the label each one gives.
 TEMPLATES = [
     ("gpl", "This work is licensed under the GNU General Public License"),
     ("lgpl", "This library is licensed under the GNU Lesser General Public License"),
@@ -70,9 +72,22 @@ def word_frequencies(texts: DataFrame, vocabulary: list[str]) -> dict[str, int]:
     return dict.fromkeys(vocabulary, 0) | {row["word"]: row["count"] for row in found}
 
 
+def blocks(text: Column, following: int) -> Column:
+    """Each line of a text together with the next ``following`` words after it.
+
+    Lines without words join the line before.  Words of over 20 characters count as several,
+    and a gap of over 80 characters between two words ends a block.
+    """
+    word = NOT_ANY_CASE_WORD[:-1].replace("[", "[^", 1)
+    gap = NOT_ANY_CASE_WORD[:-1]
+    # The words ahead are copied in at each line break, and NUL, which is no part of a word, marks the block's end.
+    ahead = rf"\n{gap}*+(?=((?:{word}{{1,20}}+{gap}{{0,80}}+){{0,{following}}}+))"
+    return F.split(F.regexp_replace(F.replace(text, F.lit("\0"), F.lit(" ")), ahead, "\n$1\0"), r"\x00")
+
+
 def template_matches(texts: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                      least: float = LEAST_CONTAINED) -> DataFrame:
-    """Every (line, template) at or above the containment threshold: id, label, contained.
+    """Every id and label with a block at or above the containment threshold: id, label, contained (the most).
 
     ``texts`` has the columns id and text.
     """
@@ -89,16 +104,17 @@ def template_matches(texts: DataFrame, templates: list[tuple[str, str]] = TEMPLA
     anchors = sorted({row[0] for row in rows})
 
     # array_intersect keeps the order of its first array: rare words first.
-    lines = (texts.select("id", F.explode(F.split("text", "\n")).alias("line"))
-             .select("id", F.array_intersect(F.array(*map(F.lit, rare_first)), words_of(F.col("line"))).alias("held"))
-             .filter(F.arrays_overlap("held", F.array(*map(F.lit, anchors))))
-             .select("id", "held", F.posexplode("held").alias("j", "word")))
+    longest = max(len(_words(notice)) for _, notice in templates)
+    held = (texts.select("id", F.explode(blocks(F.col("text"), longest)).alias("block"))
+            .select("id", F.array_intersect(F.array(*map(F.lit, rare_first)), words_of(F.col("block"))).alias("held"))
+            .filter(F.arrays_overlap("held", F.array(*map(F.lit, anchors))))
+            .select("id", "held", F.posexplode("held").alias("j", "word")))
     size = F.size("words")
     near = (F.size("held") >= F.col("need")) & (
         1 + F.least(size - F.col("i"), F.size("held") - F.col("j")) - 1 >= F.col("need"))
     shared = F.size(F.array_intersect("held", "words"))
-    return (lines.join(F.broadcast(prefixes), "word").filter(near).filter(shared >= F.col("need"))
-            .select("id", "label", (shared / size).alias("contained")))
+    return (held.join(F.broadcast(prefixes), "word").filter(near).filter(shared >= F.col("need"))
+            .groupBy("id", "label").agg(F.max(shared / size).alias("contained")))
 
 
 def _phrase_places(padded: Column, n_words: Column, phrase: str) -> tuple[Column, Column, Column]:
