@@ -1,8 +1,9 @@
 """Secrets in texts: fixed patterns plus literals assigned to sensitive names.
 
 Three plain patterns find passwords and keys in assignments, cloud access key ids and
-long hexadecimal strings.  A small lexer then reads every ``name = value`` or
-``name: value`` in source code and configuration, follows values through constants
+long hexadecimal strings.  A small lexer then reads every ``name = value``, ``name: value``,
+``name := value``, ``name => value``, ``name: type = value`` and ``table["name"] = value`` in
+source code and configuration, follows values through constants
 (``base = "..."``, ``db_password = base``) and string sums, and scores each literal by how
 sensitive the name is that it ends up in and by how random the literal looks.  Its finds
 have the kind ``named`` and cover the literal where it is written.
@@ -43,7 +44,11 @@ _NAME_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ012
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _TERM = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z0-9+/_.=-]+))""")
 _PLUS = re.compile(r"[ \t]*\+")
-_DELIMITER = re.compile(r"[:=]")
+_DELIMITER = re.compile(r"::|:=|=>|[:=]")
+# What stands between a declared name's colon and its value: types such as str | None, &'static str or Map<String, String>.
+_INNER = r"[^\[\]<>\n]{0,80}"
+_TYPE = rf"[ \t]*+&?+(?:'\w{{1,40}}[ \t]+)?[\w.:]{{0,80}}+(?:[\[<]{_INNER}(?:[\[<]{_INNER}[\]>]{_INNER}){{0,4}}[\]>])?[?!]?+[ \t]*+"
+_TYPED = re.compile(rf"{_TYPE}(?:\|{_TYPE}){{0,4}}=(?![=>])(?=[ \t]*([\"']?))")
 
 Span = tuple[str, int, int]
 
@@ -65,9 +70,14 @@ def in_order(spans: list[Span]) -> list[Span]:
 
 
 def _name_before(text: str, at: int, floor: int) -> str:
-    """The name that ends just left of a delimiter, quotes and blanks skipped ('' if none)."""
+    """The name that ends just left of a delimiter, quotes and blanks skipped ('' if none).
+
+    Of a quoted subscript it is the name in the quotes.
+    """
     while at > floor and text[at - 1] in " \t":
         at -= 1
+    if at > floor + 1 and text[at - 1] == "]" and text[at - 2] in "\"'":
+        at -= 1
     if at > floor and text[at - 1] in "\"'":
         at -= 1
     end = at
@@ -97,19 +107,25 @@ def named_spans(text: str) -> list[Span]:
     constants: dict[str, tuple[str, list[tuple[int, int]]]] = {}
     found: set[tuple[int, int]] = set()
     floor = 0
+    declared, value_at = "", -1  # the last name with a type, and where its value begins
     for delimiter in _DELIMITER.finditer(text):
         at = delimiter.end()
-        if delimiter.start() < floor:
+        if delimiter.start() < floor or delimiter[0] == "::":
             continue
-        name = _name_before(text, delimiter.start(), floor)
+        names = {_name_before(text, delimiter.start(), floor), declared if at == value_at else ""} - {""}
         floor = at
-        if not name:
+        if not names:
             continue
+        typed = _TYPED.match(text, at) if delimiter[0] == ":" else None
+        if typed:
+            declared, value_at = *names, typed.end()
+            if typed[1]:  # a quoted value follows, so the word after the colon is surely a type
+                continue
         value, parts = "", []
         while term := _TERM.match(text, at):
             group = term.lastindex
             piece, where = term[group], [term.span(group)]
-            if group == 3 and piece in constants:
+            if group == 3 and piece in constants and not typed:
                 piece, where = constants[piece]
             value, parts = value + piece, parts + where
             at = term.end()
@@ -121,8 +137,8 @@ def named_spans(text: str) -> list[Span]:
         if not parts:
             continue
         if len(parts) <= 16:  # longer sums are data, not constants
-            constants[name] = (value, parts)
-        if _name_weight(name) * _randomness(value) >= LEAST_SCORE:
+            constants.update(dict.fromkeys(names, (value, parts)))
+        if max(map(_name_weight, names)) * _randomness(value) >= LEAST_SCORE:
             found.update(parts)
     return [("named", a, b) for a, b in found if b > a]
 
