@@ -6,12 +6,13 @@ import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from modelyard.functions.distributions import ks_2samp_exact_p, t_ppf, t_two_sided_p
 from modelyard.operators.curves import auc_of
-from modelyard.operators.rankcorr import kendall_from_cells
+from modelyard.operators.rankcorr import kendall_tau_b, signed_pairs
 from modelyard.operators.stats import two_sample
 
 
@@ -57,45 +58,35 @@ def test_pooled_t_matches_formula(spark):
     assert abs(res["t"] - (ma - mb) / math.sqrt(sp2 * (1 / 4 + 1 / 3))) < 1e-12
 
 
-def test_kendall_tau_b_matches_pair_count():
-    import pandas as pd
+def expected_tau(xs, ys):
+    held = [(x, y) for x, y in zip(xs, ys) if x is not None and y is not None]
+    signs = [((a > c) - (a < c), (b > d) - (b < d)) for (a, b), (c, d) in itertools.combinations(held, 2)]
+    free = sum(x != 0 for x, _ in signs) * sum(y != 0 for _, y in signs)
+    return sum(x * y for x, y in signs) / math.sqrt(free) if free else None
 
+
+def test_signed_pairs_of_tied_rows():
     rng = random.Random(2)
-    xs = [rng.randint(0, 4) for _ in range(50)]
-    ys = [x + rng.randint(0, 2) for x in xs]
-    def sign(v):
-        return (v > 0) - (v < 0)
-
-    s = sum(sign(a - c) * sign(b - d) for (a, b), (c, d) in itertools.combinations(zip(xs, ys), 2))
-    n0 = 50 * 49 / 2
-    n1 = sum(t * (t - 1) / 2 for t in (xs.count(v) for v in set(xs)))
-    n2 = sum(t * (t - 1) / 2 for t in (ys.count(v) for v in set(ys)))
-    cells = pd.DataFrame({"x": xs, "y": ys}).groupby(["x", "y"]).size().reset_index(name="c")
-    tau = kendall_from_cells(cells.x.to_numpy(float), cells.y.to_numpy(float), cells.c.to_numpy())
-    assert abs(tau - s / math.sqrt((n0 - n1) * (n0 - n2))) < 1e-12
-
-
-@pytest.mark.parametrize("seed", range(8))
-def test_kendall_tau_b_on_tie_heavy_and_odd_samples(seed):
-    import pandas as pd
-
-    rng = random.Random(seed)
-    n = rng.randint(2, 120)
-    levels_x, levels_y = rng.randint(1, 9), rng.randint(1, 30)
-    xs = [rng.randint(0, levels_x) * 0.5 for _ in range(n)]
-    ys = [rng.randint(0, levels_y) - 3.25 for _ in range(n)]
-
-    def sign(v):
-        return (v > 0) - (v < 0)
-
-    s = sum(sign(a - c) * sign(b - d) for (a, b), (c, d) in itertools.combinations(zip(xs, ys), 2))
-    n0 = n * (n - 1) / 2
-    n1 = sum(t * (t - 1) / 2 for t in (xs.count(v) for v in set(xs)))
-    n2 = sum(t * (t - 1) / 2 for t in (ys.count(v) for v in set(ys)))
-    cells = pd.DataFrame({"x": xs, "y": ys}).groupby(["x", "y"]).size().reset_index(name="c")
-    tau = kendall_from_cells(cells.x.to_numpy(float), cells.y.to_numpy(float), cells.c.to_numpy())
-    den = (n0 - n1) * (n0 - n2)
-    if den <= 0:
-        assert tau is None
-    else:
-        assert abs(tau - s / math.sqrt(den)) < 1e-12
+    for n in (1, 2, 50, 120):
+        xs, ys = [rng.randint(0, 4) * 0.5 for _ in range(n)], [rng.randint(0, 30) - 3.25 for _ in range(n)]
+        s, tied_x, tied_y = signed_pairs(np.array(xs), np.array(ys))
+        free = (n * (n - 1) // 2 - tied_x) * (n * (n - 1) // 2 - tied_y)
+        assert (s / math.sqrt(free) if free else None) == pytest.approx(expected_tau(xs, ys), abs=1e-12)
+
+
+@pytest.mark.parametrize("strip_rows", [9, 1000])
+def test_kendall_tau_b_matches_all_pairs_of_rows(spark, strip_rows):
+    rng, n = random.Random(3), 240
+    columns = {
+        "even": [rng.random() for _ in range(n)],
+        "hot": [7.0 if rng.random() < 0.4 else rng.gauss(0, 9) for _ in range(n)],
+        "few": [float(rng.randint(0, 2)) for _ in range(n)],
+        "gaps": [None if rng.random() < 0.3 else rng.randint(-50, 50) / 4 for _ in range(n)],
+        "same": [1.0] * n,
+        "none": [None] * n,
+    }
+    columns["near"] = [v + rng.random() / 3 for v in columns["even"]]
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns))
+    got = {(r.feature_a, r.feature_b): r.kendall for r in kendall_tau_b(df, list(columns), strip_rows=strip_rows).collect()}
+    for a, b in itertools.permutations(columns, 2):
+        assert got.get((a, b)) == pytest.approx(expected_tau(columns[a], columns[b]), abs=1e-12), (a, b)
