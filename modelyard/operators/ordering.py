@@ -44,9 +44,11 @@ def _broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
 
 def running_totals(df: DataFrame, order_by: Sequence[str | Column], sums: Sequence[str],
                    by: Sequence[str] = (), prefix: str = "cum_",
-                   num_partitions: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None, maxima: Sequence[str] = ()) -> DataFrame:
     """Add inclusive running sums ``prefix + c`` of ``sums`` within ``by`` in ``order_by`` order.
 
+    ``maxima`` names columns whose running maximum is added in the same way.
+
     ``order_by`` must make the order total within each group (ties would be summed
     in an arbitrary order).  ``by`` columns must not be null-sensitive keys.
     """
@@ -57,15 +59,18 @@ def running_totals(df: DataFrame, order_by: Sequence[str | Column], sums: Sequen
     ranged = ranged.withColumn("_range", F.spark_partition_id())
     w_local = (Window.partitionBy(*by, "_range").orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.select("*", *[F.sum(c).over(w_local).alias(f"_loc_{c}") for c in sums])
+    local = ranged.select("*", *[F.sum(c).over(w_local).alias(f"_loc_{c}") for c in sums],
+                          *[F.max(c).over(w_local).alias(f"_loc_{c}") for c in maxima])
     local = materialize(local)
 
-    totals = local.groupBy(*by, "_range").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sums])
+    totals = local.groupBy(*by, "_range").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sums],
+                                                *[F.max(c).alias(f"_tot_{c}") for c in maxima])
     w_prev = (Window.partitionBy(*by).orderBy("_range")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(
         *by, "_range",
         *[F.coalesce(F.sum(f"_tot_{c}").over(w_prev), F.lit(0)).alias(f"_off_{c}") for c in sums],
+        *[F.max(f"_tot_{c}").over(w_prev).alias(f"_off_{c}") for c in maxima],
     )
     offsets = materialize(offsets)
     rows = offsets.count()
@@ -73,6 +78,7 @@ def running_totals(df: DataFrame, order_by: Sequence[str | Column], sums: Sequen
     out = joined.select(
         *[F.col(c) for c in df.columns],
         *[(F.col(f"_off_{c}") + F.col(f"_loc_{c}")).alias(f"{prefix}{c}") for c in sums],
+        *[F.greatest(f"_off_{c}", f"_loc_{c}").alias(f"{prefix}{c}") for c in maxima],
     )
     return out
 

@@ -20,7 +20,7 @@ from modelyard.operators.stats import pearson_pairs, two_sample
 from modelyard.session import scratch_path
 from modelyard.sinks import write_csv
 from modelyard.tables import (CURRENT_APPLICATIONS_SQL, distinct_predictions, labelled_scores, load_current_applications,
-                              not_nan, read_table)
+                              not_nan, read_table, utc_month)
 
 # Models scored in the prediction table, in report order.
 MODELS = ["gbt_bag_v1", "gbt_bag_v2", "logit_base", "tree_d5", "mlp_small"]
@@ -126,7 +126,7 @@ def auc_by_month(spark: SparkSession, sf_dir: str, min_rows: int = 30) -> DataFr
     preds = distinct_predictions(read_table(spark, sf_dir, "predictions"))
     cur = load_current_applications(spark, sf_dir).filter(F.col("target").isNotNull())
     rows = preds.join(cur.select("app_id", F.col("target").alias("label"),
-                                 F.to_date(F.date_trunc("month", "created_at")).alias("month")), "app_id")
+                                 utc_month(F.col("created_at")).alias("month")), "app_id")
     counts = class_counts(rows, "score", "label", by=["model", "month"])
     res = auc_ks(counts, by=["model", "month"])
     n = F.col("n_pos") + F.col("n_neg")

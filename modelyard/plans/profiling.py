@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 from modelyard.operators import profile
 from modelyard.session import scratch_path
 from modelyard.sinks import write_parquet
-from modelyard.tables import CURRENT_APPLICATIONS_SQL, load_current_applications, read_table
+from modelyard.tables import CURRENT_APPLICATIONS_SQL, load_current_applications, read_table, utc_date, utc_month
 
 # Numeric features of the describe report.
 DESCRIBE_FEATURES = ["amount", "amount_usd", "term_months", "income", "balance", "age",
@@ -160,7 +160,7 @@ DATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "dd/MM/yyyy")
 
 def parse_date_text(c) -> "F.Column":
     """Read 'yyyy-MM-dd', 'yyyy-MM-dd HH:mm:ss' or 'dd/MM/yyyy' as a UTC time; else null."""
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in DATE_FORMATS])
+    return F.coalesce(*[F.try_to_timestamp(F.concat(c, F.lit(" Z")), F.lit(f"{fmt} X")) for fmt in DATE_FORMATS])
 
 
 def days_before(reference, when) -> "F.Column":
@@ -184,7 +184,7 @@ def dates_to_age(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def month_of(c: str) -> "F.Column":
-    return F.to_date(F.date_trunc("month", F.col(c)))
+    return utc_month(F.col(c))
 
 
 def monthly_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -198,7 +198,7 @@ def monthly_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def target_rate_by_period(spark: SparkSession, sf_dir: str, sens: int = 10) -> DataFrame:
     cur = load_current_applications(spark, sf_dir).filter(F.col("target").isNotNull())
-    slice_ = F.lit(0) if sens >= 32 else F.floor(F.dayofmonth("created_at") / F.lit(sens))
+    slice_ = F.lit(0) if sens >= 32 else F.floor(F.dayofmonth(utc_date(F.col("created_at"))) / F.lit(sens))
     return (cur.groupBy(month_of("created_at").alias("month"), slice_.cast("int").alias("slice"))
             .agg(F.count(F.lit(1)).alias("n"), F.sum("target").cast("long").alias("n_bad"))
             .withColumn("bad_rate", F.col("n_bad") / F.col("n"))

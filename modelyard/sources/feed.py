@@ -60,20 +60,23 @@ def parse_feed(lines: DataFrame, types: dict[str, str], sep: str = ";",
                null_tokens: Sequence[str] = NULL_TOKENS) -> tuple[DataFrame, DataFrame]:
     """Typed rows and quarantined lines (``file_name, line_no, line, reason``)."""
     data, _ = split_lines(lines, sep)
-    names = list(types)
-    width_ok = F.size("fields") == F.size("header")
-    cols, checks = [], []
-    for name, dtype in types.items():
-        pos = F.array_position(F.col("header"), F.lit(name))
-        raw = _token(F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int"))), null_tokens)
-        val, ok = _parse(raw, dtype)
-        cols.append(F.when(width_ok, val).alias(name))
-        checks.append(F.when(raw.isNotNull() & ~ok, F.lit(f"bad {name}")))
-    reason = F.when(F.col("header").isNull(), F.lit("no header")).when(
-        ~width_ok, F.concat(F.lit("expected "), F.size("header").cast("string"), F.lit(" fields, got "),
-                            F.size("fields").cast("string"))).otherwise(F.concat_ws("; ", *checks))
-    tagged = data.select("file_name", "line_no", "line", *cols,
-                         F.when(reason != "", reason).alias("reason"))
+    names, line = list(types), ["file_name", "line_no", "line"]
+    # One step each for fields, values and reasons: in a single one, the code made for it outgrows the JVM's limit.
+    def raw(name: str) -> Column:
+        at = F.array_position("header", F.lit(name))
+        return _token(F.when((at > 0) & (at <= F.size("fields")), F.get("fields", (at - 1).cast("int"))), null_tokens)
+
+    fields = data.select(*line, F.size("fields").alias("_got"), F.when(F.col("header").isNotNull(), F.size("header")).alias("_expected"),
+                         *[raw(n).alias(f"_raw_{n}") for n in names])
+    parsed = {n: _parse(F.col(f"_raw_{n}"), t) for n, t in types.items()}
+    width_ok = F.col("_got") == F.col("_expected")
+    checked = fields.select(*line, "_got", "_expected", *[F.when(width_ok, value).alias(n) for n, (value, _) in parsed.items()],
+                            *[(F.col(f"_raw_{n}").isNotNull() & ~ok).alias(f"_bad_{n}") for n, (_, ok) in parsed.items()])
+    reason = F.when(F.col("_expected").isNull(), F.lit("no header")).when(
+        ~width_ok, F.concat(F.lit("expected "), F.col("_expected").cast("string"), F.lit(" fields, got "),
+                            F.col("_got").cast("string"))).otherwise(
+        F.concat_ws("; ", *[F.when(F.col(f"_bad_{n}"), F.lit(f"bad {n}")) for n in names]))
+    tagged = checked.select(*line, *names, F.nullif(reason, F.lit("")).alias("reason"))
     typed = tagged.filter(F.col("reason").isNull()).select("file_name", "line_no", *names)
     quarantine = tagged.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return typed, quarantine

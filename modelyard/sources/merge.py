@@ -1,6 +1,6 @@
 """Merging load batches and change feeds into current tables.
 
-Both merges are order-independent and idempotent, so a batch can be re-applied
+All merges are order-independent and idempotent, so a batch can be re-applied
 after a stop without losing or doubling anything:
 
 * ``merge_current``: one current row per key out of loads that hold late rows,
@@ -10,7 +10,10 @@ after a stop without losing or doubling anything:
   the value of the latest message (by sent time, then message id) that carries
   it, and a log of applied message ids makes re-delivery a no-op.
 
-State is published as versioned snapshots (``sinks.publish_table``).
+* ``HistoryTable``: all past states of a key with the time in which each was valid; late
+  loads are put in their place.
+
+State is kept in key buckets (``sources.buckets``), of which a batch rewrites only those it touches.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, LongType, Str
                                StructType)
 
 from modelyard.session import materialize
-from modelyard.sinks import publish_table, read_published
+from modelyard.sources.buckets import BucketedTable
 
 
 def row_digest(df: DataFrame) -> Column:
@@ -59,27 +62,69 @@ def merge_current(stored: DataFrame | None, versions: DataFrame | None, loads: D
 
 
 class CurrentTable:
-    """A current-row table under ``root`` (``root/current``, ``root/versions``)."""
+    """A current-row table under ``root`` (``root/current``, ``root/versions``), merged bucket by bucket."""
 
     def __init__(self, spark: SparkSession, root: str, key: str, order: Sequence[Column]):
-        self.spark, self.root, self.key, self.order = spark, root.rstrip("/"), key, list(order)
+        self.key, self.order = key, list(order)
+        self.current = BucketedTable(spark, f"{root.rstrip('/')}/current", key)
+        self.versions = BucketedTable(spark, f"{root.rstrip('/')}/versions", key)
 
     def read(self) -> DataFrame | None:
-        cur = read_published(self.spark, f"{self.root}/current")
-        return None if cur is None else cur.drop("_digest")
+        rows = self.current.read()
+        return None if rows is None else rows.drop("_digest")
 
     def merge(self, loads: DataFrame) -> DataFrame:
-        stored = read_published(self.spark, f"{self.root}/current")
-        versions = read_published(self.spark, f"{self.root}/versions")
-        current, new_versions = merge_current(stored, versions, loads, self.key, self.order)
-        # both outputs read the stored snapshots; fix them before publishing new ones
-        new_versions = materialize(new_versions)
-        current = materialize(current)
-        publish_table(new_versions, f"{self.root}/versions")
-        publish_table(current, f"{self.root}/current")
+        """Merge a batch of loads; only buckets that hold one of its keys are read and rewritten."""
+        touched = self.current.touched(loads)
+        current, versions = merge_current(self.current.read(touched), self.versions.read(touched), loads, self.key, self.order)
+        # The stored current rows are not replaced before the versions are, so a stopped merge can simply be repeated.
+        self.versions.replace(versions, touched)
+        self.current.replace(current, touched)
         return self.read()
 
 
+# ------------------------------------------------------------------ history
+
+class HistoryTable:
+    """Every past state of a key, with the time in which it was valid.
+
+    ``root/loads`` keeps the load that counts for each key and load time; ``root/history`` holds the versions made
+    from them.  A late load is put in its place, and the versions of its buckets are made anew, so the order in which
+    loads arrive doesn't matter and repeating one changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, tracked: Sequence[str], order: Sequence[Column],
+                 loaded: str = "loaded_at"):
+        self.key, self.tracked, self.order, self.loaded = key, list(tracked), list(order), loaded
+        self.loads = BucketedTable(spark, f"{root.rstrip('/')}/loads", key)
+        self.history = BucketedTable(spark, f"{root.rstrip('/')}/history", key)
+
+    def merge(self, loads: DataFrame) -> DataFrame:
+        touched = self.loads.touched(loads)
+        stored = self.loads.read(touched)
+        rows = loads if stored is None else stored.unionByName(loads)
+        same_time = Window.partitionBy(self.key, self.loaded).orderBy(*self.order)
+        counted = rows.withColumn("_rn", F.row_number().over(same_time)).filter("_rn = 1").drop("_rn")
+        self.loads.replace(counted, touched)
+        self.history.replace(versions_of(self.loads.read(touched), self.key, self.tracked, self.loaded), touched)
+        return self.history.read()
+
+
+def versions_of(loads: DataFrame, key: str, tracked: Sequence[str], loaded: str = "loaded_at") -> DataFrame:
+    """A new version for each load that differs from the one before in a tracked column (null equals null).
+
+    ``loads`` has one row per key and load time.  Columns: key, version (from 1), the tracked ones, valid_from, valid_to
+    (null for the last version) and is_current.
+    """
+    in_time = Window.partitionBy(key).orderBy(loaded)
+    state = F.struct(*tracked)
+    opened = (loads.select(key, *tracked, loaded, F.lag(state).over(in_time).alias("_before"), F.row_number().over(in_time).alias("_n"))
+              .filter((F.col("_n") == 1) | ~state.eqNullSafe(F.col("_before"))))
+    until = F.lead(loaded).over(in_time)
+    return opened.select(key, F.row_number().over(in_time).alias("version"), *tracked, F.col(loaded).alias("valid_from"),
+                         until.alias("valid_to"), until.isNull().alias("is_current"))
+
+
 # ------------------------------------------------------------------ JSON change feed
 
 # Fields carried by change messages, with their types and stored column names.
@@ -145,41 +190,43 @@ def items_from_state(state: DataFrame, applied: DataFrame) -> DataFrame:
 
 
 class ItemTable:
-    """Item state under ``root``: ``state``, ``applied`` message ids and ``quarantine``."""
+    """Item state under ``root``: ``state``, ``applied`` message ids and ``quarantine``, each in key buckets."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+        self.state, self.applied = (BucketedTable(spark, f"{root.rstrip('/')}/{name}", "item_id") for name in ("state", "applied"))
+        self.quarantine = BucketedTable(spark, f"{root.rstrip('/')}/quarantine", "change_id")
 
     def read(self) -> DataFrame | None:
-        state = read_published(self.spark, f"{self.root}/state")
-        applied = read_published(self.spark, f"{self.root}/applied")
-        return None if state is None else items_from_state(state, applied)
+        state, applied = self.state.read(), self.applied.read()
+        return None if state is None or applied is None else items_from_state(state, applied)
 
     def apply(self, feed: DataFrame) -> int:
-        """Apply a batch of messages; already applied ids are skipped.  Returns messages applied."""
+        """Apply a batch of messages; already applied ids are skipped.  Returns messages applied.
+
+        Only buckets that hold one of the batch's items are read and rewritten.
+        """
         good, bad = parse_messages(feed)
-        applied = read_published(self.spark, f"{self.root}/applied")
+        self._set_aside(materialize(bad))
+        touched = self.state.touched(good)
+        applied = self.applied.read(touched)
         if applied is not None:
             good = good.join(applied.select("change_id"), "change_id", "left_anti")
         good = materialize(good)
         n_new = good.count()
-        old_bad = read_published(self.spark, f"{self.root}/quarantine")
-        new_bad = bad if old_bad is None else old_bad.unionByName(bad).dropDuplicates(["change_id"])
-        new_bad = materialize(new_bad)
         if n_new == 0:
-            if old_bad is None or new_bad.count() != old_bad.count():
-                publish_table(new_bad, f"{self.root}/quarantine")
             return 0
-        state = read_published(self.spark, f"{self.root}/state")
-        batch = item_state(good)
-        merged = batch if state is None else combine_states(state, batch)
-        ids = good.select("change_id", "item_id")
-        new_applied = ids if applied is None else applied.select("change_id", "item_id").unionByName(ids).distinct()
-        merged, new_applied = materialize(merged), materialize(new_applied)
-        publish_table(new_bad, f"{self.root}/quarantine")
-        publish_table(merged, f"{self.root}/state")
+        touched = self.state.touched(good)
+        state, applied = self.state.read(touched), self.applied.read(touched)
+        batch, ids = item_state(good), good.select("change_id", "item_id")
+        self.state.replace(batch if state is None else combine_states(state, batch), touched)
         # the applied log goes last: after a stop in between, the batch is applied
         # again; state stamps combine by max / min and the log is a set, so
         # nothing is lost or counted twice
-        publish_table(new_applied, f"{self.root}/applied")
+        self.applied.replace(ids if applied is None else applied.unionByName(ids).distinct(), touched)
         return n_new
+
+    def _set_aside(self, bad: DataFrame) -> None:
+        touched = self.quarantine.touched(bad)
+        if touched:
+            held = self.quarantine.read(touched)
+            self.quarantine.replace(bad if held is None else held.unionByName(bad).dropDuplicates(["change_id"]), touched)

@@ -37,6 +37,21 @@ def current_order(columns: list[str] | tuple[str, ...] = ()) -> list[Column]:
             F.col("status").asc_nulls_last(), *rest]
 
 
+def utc_date(at: Column) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(at) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_month(at: Column) -> Column:
+    """First day of a timestamp's month in UTC."""
+    return F.trunc(utc_date(at), "month")
+
+
+def utc_quarter(at: Column) -> Column:
+    """First day of a timestamp's quarter in UTC."""
+    return F.trunc(utc_date(at), "quarter")
+
+
 def time_order() -> list[Column]:
     """Applications in time order: creation time, then key."""
     return [F.col("created_at").asc(), F.col("app_id").asc()]

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from modelyard.plans import evaluation, grading, profiling, screening
+from modelyard.plans import evaluation, grading, history, profiling, screening
 
 CASES = [
     ("feature_auc", screening.feature_auc, screening.FEATURE_AUC_SQL),
@@ -24,6 +24,7 @@ CASES = [
     ("quadratic_kappa", grading.quadratic_kappa_by_model, grading.QUADRATIC_KAPPA_SQL),
     ("weighted_mse", grading.weighted_mse, grading.WEIGHTED_MSE_SQL),
     ("log_loss", evaluation.log_loss, evaluation.LOG_LOSS_SQL),
+    ("customer_history", history.customer_history, history.CUSTOMER_HISTORY_SQL),
     ("category_pivot", profiling.category_pivot, profiling.CATEGORY_PIVOT_SQL),
 ]
 
@@ -46,7 +47,7 @@ def _norm(v):
     if isinstance(v, (bool, int, float)):
         return float(v)
     if hasattr(v, "isoformat"):
-        text = v.isoformat()
+        text = v.isoformat().removesuffix("+00:00")
         return text[:10] if text[10:] in ("", "T00:00:00") else text
     return v
 
