@@ -12,12 +12,14 @@ from __future__ import annotations
 import struct
 import sys
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, IntegerType, StringType,
                                StructField, StructType)
 
@@ -33,45 +35,34 @@ class ImageDecodeError(ValueError):
     pass
 
 
-def _paeth(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-    p = a.astype(np.int16) + b - c
-    pa, pb, pc = np.abs(p - a), np.abs(p - b), np.abs(p - c)
-    return np.where((pa <= pb) & (pa <= pc), a, np.where(pb <= pc, b, c))
+def _predicted(kind: np.ndarray, left: np.ndarray, up: np.ndarray, corner: np.ndarray) -> np.ndarray:
+    """What each pixel's filter adds to it: nothing, left, up, their mean, or the nearest of three (Paeth)."""
+    p = left + up - corner
+    a, b, c = np.abs(p - left), np.abs(p - up), np.abs(p - corner)
+    paeth = np.where((a <= b) & (a <= c), left, np.where(b <= c, up, corner))
+    return np.choose(kind[:, None], [np.zeros_like(left), left, up, (left + up) >> 1, paeth])
 
 
 def _unfilter(raw: np.ndarray, height: int, width: int, bpp: int) -> np.ndarray:
+    """Undo the row filters along diagonals: a pixel needs only its left, upper and upper left neighbours.
+
+    All pixels of a diagonal are computed at once, so an image takes height + width steps.
+    """
     stride = width * bpp
-    need = height * (stride + 1)
-    if raw.size < need:
+    if raw.size < height * (stride + 1):
         raise ImageDecodeError("image data is truncated")
-    rows = raw[:need].reshape(height, stride + 1)
-    out = np.zeros((height, stride), dtype=np.uint8)
-    prior = np.zeros(stride, dtype=np.uint8)
-    for y in range(height):
-        ftype = int(rows[y, 0])
-        line = rows[y, 1:]
-        if ftype == 0:
-            cur = line.copy()
-        elif ftype == 1:
-            cur = (np.cumsum(line.reshape(width, bpp).astype(np.int64), axis=0) % 256).astype(np.uint8).ravel()
-        elif ftype == 2:
-            cur = (line.astype(np.int16) + prior).astype(np.uint8)
-        elif ftype in (3, 4):
-            cur = np.zeros(stride, dtype=np.uint8)
-            for x in range(0, stride, bpp):
-                left = cur[x - bpp:x] if x >= bpp else np.zeros(bpp, dtype=np.uint8)
-                up = prior[x:x + bpp]
-                if ftype == 3:
-                    pred = ((left.astype(np.int16) + up) // 2)
-                else:
-                    upleft = prior[x - bpp:x] if x >= bpp else np.zeros(bpp, dtype=np.uint8)
-                    pred = _paeth(left, up, upleft)
-                cur[x:x + bpp] = (line[x:x + bpp].astype(np.int16) + pred).astype(np.uint8)
-        else:
-            raise ImageDecodeError(f"unknown PNG filter {ftype}")
-        out[y] = cur
-        prior = cur
-    return out
+    rows = raw[:height * (stride + 1)].reshape(height, stride + 1)
+    kind, line = rows[:, 0].astype(np.int64), rows[:, 1:].reshape(height, width, bpp).astype(np.int16)
+    if kind.max(initial=0) > 4:
+        raise ImageDecodeError(f"unknown PNG filter {kind.max()}")
+    if not kind.any():
+        return rows[:, 1:]
+    out = np.zeros((height + 1, width + 1, bpp), dtype=np.int16)
+    for t in range(height + width - 1):
+        y = np.arange(max(0, t - width + 1), min(height, t + 1))
+        x = t - y
+        out[y + 1, x + 1] = (line[y, x] + _predicted(kind[y], out[y + 1, x], out[y, x + 1], out[y, x])) & 255
+    return out[1:, 1:].astype(np.uint8)
 
 
 def decode_png(data: bytes) -> np.ndarray:
@@ -125,6 +116,59 @@ def to_rgb(img: np.ndarray) -> np.ndarray:
     return img[:, :, :3]
 
 
+def map_pixels(images: DataFrame, change: Callable[[np.ndarray], tuple], fields: str) -> DataFrame:
+    """``image_id`` and what ``change`` makes of each image's RGB pixels; files that don't decode are left out."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            found = []
+            for image_id, blob in zip(pdf["image_id"], pdf["content"]):
+                try:
+                    img = to_rgb(decode_png(bytes(blob) if blob is not None else None))
+                except ImageDecodeError:
+                    continue
+                found.append((image_id, *change(img)))
+            yield pd.DataFrame(found, columns=names)
+
+    names = ["image_id", *(f.split()[0] for f in fields.split(", "))]
+    return images.select("image_id", "content").mapInPandas(run, f"image_id string, {fields}")
+
+
+PNG_END, JPEG_START, JPEG_END = b"IEND\xaeB`\x82", b"\xff\xd8\xff", b"\xff\xd9"
+
+
+def load_photos(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below ``root`` as an image: path, image_id, ok, format, height, width and mean channel values.
+
+    Files without a single byte don't appear, because Spark's file readers skip them.
+    Spark's image source decodes JPEG and PNG, told apart by their first bytes.  A file is ok if it decodes and also
+    ends as its format demands, since decoders fill up what is missing at the end of a cut-off file.
+    """
+    def means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for path, n, data in zip(*(c.to_pylist() for c in batch.columns)):
+                pixels = np.frombuffer(data, np.uint8).reshape(-1, n)[:, :3]  # blue, green, red, or grey alone
+                rows.append((path, *(float(m) for m in np.broadcast_to(pixels.mean(axis=0), 3)[::-1])))
+            columns = list(zip(*rows)) if rows else [()] * 4
+            yield pa.record_batch([pa.array(columns[0], pa.string()), *(pa.array(c, pa.float64()) for c in columns[1:])],
+                                  names=["path", "mean_red", "mean_green", "mean_blue"])
+
+    path = F.col("_metadata.file_path").alias("path")
+    found = (spark.read.format("image").option("recursiveFileLookup", "true").load(root)
+             .select(path, "image.height", "image.width", "image.nChannels", "image.data").filter("height > 0"))
+    colours = found.select("path", "nChannels", "data").mapInArrow(
+        means, "path string, mean_red double, mean_green double, mean_blue double")
+    starts, ends = (lambda mark: F.startswith(F.col("content"), F.lit(mark))), (lambda mark: F.endswith(F.col("content"), F.lit(mark)))
+    kind = F.when(starts(PNG_SIGNATURE) & ends(PNG_END), "png").when(starts(JPEG_START) & ends(JPEG_END), "jpeg")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select(path, kind.alias("kind")))
+    ok = F.col("kind").isNotNull() & F.col("height").isNotNull()
+    # A name without its folders and without its last extension.
+    name = F.regexp_replace(F.substring_index(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/", -1), r"\.[^.]*$", "")
+    rows = files.join(found.drop("nChannels", "data"), "path", "left").join(colours, "path", "left")
+    return rows.select("path", name.alias("image_id"), ok.alias("ok"), F.when(ok, F.col("kind")).alias("format"),
+                       *[F.when(ok, F.col(c)).alias(c) for c in ("height", "width", "mean_red", "mean_green", "mean_blue")])
+
+
 DECODED_FIELDS = [
     StructField("ok", BooleanType()), StructField("error", StringType()),
     StructField("height", IntegerType()), StructField("width", IntegerType()),

@@ -11,6 +11,7 @@ import math
 import struct
 import sys
 import zlib
+from functools import lru_cache
 
 import numpy as np
 from pyspark import cloudpickle
@@ -19,9 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def crop_dark_border(img: np.ndarray, tol: int = 7) -> np.ndarray:
-    """Remove every row and column whose grey level never exceeds ``tol`` (all-dark images kept)."""
-    grey = img.mean(axis=2)
-    mask = grey > tol
+    """Remove every row and column in which no channel exceeds ``tol`` (all-dark images kept)."""
+    mask = img.max(axis=2) > tol
     rows, cols = mask.any(axis=1), mask.any(axis=0)
     if not rows.any() or not cols.any():
         return img
@@ -56,15 +56,34 @@ def circle_mask(img: np.ndarray, radius: float | None = None) -> np.ndarray:
     return out
 
 
-def mirror_fill_corners(img: np.ndarray, tol: int = 7) -> np.ndarray:
-    """Fill dark pixels with their left-right mirror where that one is not dark."""
-    dark = img.mean(axis=2) <= tol
-    mirrored = img[:, ::-1]
-    mdark = dark[:, ::-1]
-    fill = dark & ~mdark
-    out = img.copy()
-    out[fill] = mirrored[fill]
-    return out
+def fill_sides(img: np.ndarray, tol: int = 7) -> tuple[np.ndarray, int]:
+    """Fill the dark parts left and right of each pixel row with its mirrored picture; also the number of pixels filled.
+
+    A row's picture reaches from its first to its last pixel that isn't dark.  It is mirrored over and over until the
+    row is full.  Rows that are dark throughout stay as they are.
+    """
+    h, w = img.shape[:2]
+    bright = img.max(axis=2) > tol
+    lit = bright.any(axis=1)
+    first = np.where(lit, bright.argmax(axis=1), 0)[:, None]
+    size = np.where(lit, w - bright[:, ::-1].argmax(axis=1), w)[:, None] - first
+    step = (np.arange(w)[None, :] - first) % (2 * size)
+    source = first + np.where(step < size, step, 2 * size - 1 - step)
+    return np.take_along_axis(img, source[:, :, None], axis=1), int((w - size).sum())
+
+
+@lru_cache(maxsize=16)
+def _disc_places(side: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column inside the disc for every pixel of a square of this side (elliptical map)."""
+    at = (2 * np.arange(side) + 1) / side - 1
+    u, v = at[None, :], at[:, None]
+    x, y = u * np.sqrt(1 - v ** 2 / 2), v * np.sqrt(1 - u ** 2 / 2)
+    return np.floor((y + 1) * side / 2).astype(int), np.floor((x + 1) * side / 2).astype(int)
+
+
+def disc_to_square(img: np.ndarray) -> np.ndarray:
+    """Stretch the disc that touches a square image's sides until it fills the square; no pixels are blended."""
+    return img[_disc_places(img.shape[0])]
 
 
 def gaussian_blur(img: np.ndarray, sigma: float) -> np.ndarray:
