@@ -7,8 +7,8 @@ needs match best what the sequence has left: the largest dot product of the piec
 of needs with the vector of free room, each limit weighted by how scarce it is.
 
 Tokens are counted, cut and packed within the task that reads the texts, so nothing is
-shuffled.  Pieces from sequences that did not fill well go back to the pool and are packed
-again with later ones; only the last few sequences of a task can stay short.
+shuffled.  Sequences that did not fill well are topped up with parts cut from the emptiest ones, so only
+the last sequence of a task can stay short.
 """
 
 from __future__ import annotations
@@ -103,6 +103,49 @@ def _cut(ids: np.ndarray, learn: np.ndarray, limits: Limits) -> Iterator[tuple[i
         start = end
 
 
+@dataclass
+class Piece:
+    """A run of one example's tokens and the flags of those that bear loss."""
+
+    example: object
+    start: int
+    ids: np.ndarray
+    learn: np.ndarray
+    total: int
+
+    def needs(self) -> tuple[int, int, int]:
+        return len(self.ids), 1, int(self.learn.sum())
+
+    def cut(self, n: int) -> tuple[Piece, Piece]:
+        return (Piece(self.example, self.start, self.ids[:n], self.learn[:n], self.total),
+                Piece(self.example, self.start + n, self.ids[n:], self.learn[n:], self.total))
+
+
+def top_up(short: list[list[Piece]], limits: Limits) -> tuple[list[list[Piece]], list[list[Piece]]]:
+    """Fill sequences with pieces cut from the emptiest ones; returns the full ones and what is left (one at most)."""
+    used = [sum(len(p.ids) for p in s) for s in short]
+    short, full = [short[i] for i in np.argsort(used, kind="stable")], []
+    while len(short) > 1:
+        sequence, given = short.pop(), short[0]
+        tokens = limits.tokens - sum(len(p.ids) for p in sequence)
+        loss = limits.loss_tokens - sum(int(p.learn.sum()) for p in sequence)
+        while tokens and len(sequence) < limits.segments and short:
+            piece = given.pop()
+            fits = min(tokens, int(np.searchsorted(np.cumsum(piece.learn), loss, side="right")), len(piece.ids))
+            part, rest = piece.cut(fits)
+            if len(rest.ids):
+                given.append(rest)
+            if not fits:
+                break
+            sequence.append(part)
+            tokens, loss = tokens - fits, loss - int(part.learn.sum())
+            if not given:
+                short.pop(0)
+                given = short[0] if short else []
+        full.append(sequence)
+    return full, short
+
+
 PIECE_COLUMNS = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
                  "loss_tokens long")
 
@@ -124,26 +167,29 @@ def pack(examples: DataFrame, id_col: str, tokenizer_path: str, limits: Limits =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(tokenizer_path)
         sequence = TaskContext.get().partitionId() << 33
-        pool: list[tuple] = []
+        pool: list[Piece] = []
         names: list[str] = []
         id_type = None
 
         def flush(last: bool) -> pa.RecordBatch:
             nonlocal sequence, pool
-            needs = np.array([(p[2], 1, p[5]) for p in pool], dtype=np.int64).reshape(-1, 3)
-            rows, back = [], []
-            for items in fill_sequences(needs, most):
-                if not last and needs[items, 0].sum() < WELL_FILLED * limits.tokens \
-                        and needs[items, 2].sum() < WELL_FILLED * limits.loss_tokens and len(items) < limits.segments:
-                    back += items
-                    continue
+            full, short = [], []
+            for items in fill_sequences(np.array([p.needs() for p in pool], dtype=np.int64), most):
+                held = [pool[i] for i in items]
+                tokens, segments, loss = np.sum([p.needs() for p in held], axis=0)
+                filled = tokens >= WELL_FILLED * limits.tokens or loss >= WELL_FILLED * limits.loss_tokens or segments >= limits.segments
+                (full if filled else short).append(held)
+            topped, left = top_up(short, limits)
+            full += topped + (left if last else [])
+            pool = [] if last else [p for held in left for p in held]
+            rows = []
+            for held in full:
                 offset = 0
-                for i in items:
-                    ident, start, length, crc, total, loss, ids = pool[i]
-                    rows.append((ident, start, length, crc, total, sequence, offset, loss, ids))
-                    offset += length
+                for p in held:
+                    rows.append((p.example, p.start, len(p.ids), zlib.crc32(p.ids.tobytes()), p.total, sequence, offset,
+                                 int(p.learn.sum()), p.ids.astype(np.int32) if with_ids else None))
+                    offset += len(p.ids)
                 sequence += 1
-            pool = [pool[i] for i in sorted(back)]
             columns = list(zip(*rows)) if rows else [[]] * 9
             arrays = [pa.array(columns[0], id_type), *[pa.array(c, pa.int64()) for c in columns[1:8]]]
             names[:] = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens"]
@@ -162,10 +208,8 @@ def pack(examples: DataFrame, id_col: str, tokenizer_path: str, limits: Limits =
                 ids = np.concatenate(parts).astype("<u4")
                 flags = [bool(t["learn"]) for t in said]
                 learn = np.repeat([*flags, flags[-1]], [len(p) for p in parts])
-                for start, length, loss in _cut(ids, learn, limits):
-                    piece = ids[start:start + length]
-                    pool.append((idents[row].as_py(), start, length, zlib.crc32(piece.tobytes()), len(ids), loss,
-                                 piece.astype(np.int32) if with_ids else None))
+                pool += [Piece(idents[row].as_py(), start, ids[start:start + length], learn[start:start + length], len(ids))
+                         for start, length, _ in _cut(ids, learn, limits)]
                 if len(pool) >= POOL_PIECES:
                     yield flush(last=False)
         if pool:
