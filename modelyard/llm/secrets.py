@@ -42,7 +42,8 @@ PART_TEXTS = 256
 
 _NAME_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_.-")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
-_TERM = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z0-9+/_.=-]+))""")
+# Literals are at most so long; without a limit, a line of delimiters would be read again from each of them.
+_TERM = re.compile(r"""[ \t]*+(?:"((?:[^"\\\n]|\\.){0,8192}+)"|'((?:[^'\\\n]|\\.){0,8192}+)'|([A-Za-z0-9+/_.=-]{1,2048}+)(?![A-Za-z0-9+/_.=-]))""")
 _PLUS = re.compile(r"[ \t]*\+")
 _DELIMITER = re.compile(r"::|:=|=>|[:=]")
 # What stands between a declared name's colon and its value: types such as str | None, &'static str or Map<String, String>.
@@ -138,7 +139,8 @@ def named_spans(text: str) -> list[Span]:
             continue
         if len(parts) <= 16:  # longer sums are data, not constants
             constants.update(dict.fromkeys(names, (value, parts)))
-        if max(map(_name_weight, names)) * _randomness(value) >= LEAST_SCORE:
+        weight = max(map(_name_weight, names))
+        if weight >= LEAST_SCORE and weight * _randomness(value) >= LEAST_SCORE:
             found.update(parts)
     return [("named", a, b) for a, b in found if b > a]
 
