@@ -2,7 +2,8 @@
 
 Phrases are found where their words stand one after another.  The join compares blocks: each
 line with the words that follow it, as many as the longest template has, so that a notice may
-be wrapped over any number of lines.  It finds every block that holds at least
+be wrapped over any number of lines.  Long lines are compared in overlapping windows of twice that
+length.  It finds every block that holds at least
 ``LEAST_CONTAINED`` of a template's distinct words, in any order and with other words between
 them.  Template words are ordered from rare to frequent by their counts
 over all texts.  A block can only reach the threshold if it holds one of the template's first
@@ -85,6 +86,12 @@ def blocks(text: Column, following: int) -> Column:
     return F.split(F.regexp_replace(F.replace(text, F.lit("\0"), F.lit(" ")), ahead, "\n$1\0"), r"\x00")
 
 
+def windows(words: Column, reach: int) -> Column:
+    """Runs of ``2 * reach`` words, one every ``reach`` words, so that any ``reach`` words in a row share one."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - reach, F.lit(1)), F.lit(reach))
+    return F.transform(starts, lambda at: F.slice(words, at, 2 * reach))
+
+
 def template_matches(texts: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                      least: float = LEAST_CONTAINED) -> DataFrame:
     """Every id and label with a block at or above the containment threshold: id, label, contained (the most).
@@ -105,8 +112,10 @@ def template_matches(texts: DataFrame, templates: list[tuple[str, str]] = TEMPLA
 
     # array_intersect keeps the order of its first array: rare words first.
     longest = max(len(_words(notice)) for _, notice in templates)
-    held = (texts.select("id", F.explode(blocks(F.col("text"), longest)).alias("block"))
-            .select("id", F.array_intersect(F.array(*map(F.lit, rare_first)), words_of(F.col("block"))).alias("held"))
+    found = texts.select("id", F.explode(blocks(F.col("text"), longest)).alias("block")).select("id", words_of(F.col("block")).alias("words"))
+    held = (found.filter(F.arrays_overlap("words", F.array(*map(F.lit, anchors))))
+            .select("id", F.explode(windows(F.col("words"), longest)).alias("words"))
+            .select("id", F.array_intersect(F.array(*map(F.lit, rare_first)), F.col("words")).alias("held"))
             .filter(F.arrays_overlap("held", F.array(*map(F.lit, anchors))))
             .select("id", "held", F.posexplode("held").alias("j", "word")))
     size = F.size("words")
