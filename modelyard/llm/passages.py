@@ -23,6 +23,7 @@ from modelyard.tables import read_table
 
 # A cut has the largest hash within this many bytes on both sides; chunks are about twice as long.
 REACH = 20
+GAP = max(REACH, 16)
 # Whole repeated chunks must hold this many words.  A passage loses some words at each end to chunks
 # that reach beyond it, so passages of over 50 words keep at least about this many.
 LEAST_WORDS = 16
@@ -31,9 +32,8 @@ _GEAR = (BYTE_CODES >> np.uint64(32)).astype(np.uint32)
 _SPACE = np.isin(np.arange(256), SPACE_BYTES)
 
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """Rolling hash of the last 16 bytes at every position (fewer at the start)."""
-    h = _GEAR[data]
+def gear_hashes(h: np.ndarray) -> np.ndarray:
+    """Rolling hash of the last 16 bytes at every position, given a code for each byte."""
     for step in (1, 2, 4, 8):
         shifted = h[:-step] << np.uint32(2 * step)
         h = h.copy()
@@ -61,9 +61,16 @@ def cut_block(block: Block) -> tuple[np.ndarray, np.ndarray]:
     data, starts = block.data, block.starts
     if len(data) == 0:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    h = gear_hashes(data)
-    peak = h == _largest_around(h, REACH)
-    peak[1:] &= h[1:] != h[:-1]
+    # Gaps between the texts keep each one's hashes and cuts free of its neighbours.
+    at = np.arange(len(data)) + np.repeat(np.arange(block.rows) * GAP, np.diff(starts))
+    codes = np.zeros(len(data) + block.rows * GAP, dtype=np.uint32)
+    codes[at] = _GEAR[data]
+    h, apart = gear_hashes(codes)[at], np.zeros_like(codes)
+    apart[at] = h
+    peak = h == _largest_around(apart, REACH)[at]
+    again = np.r_[False, h[1:] == h[:-1]]
+    again[starts[:-1][starts[:-1] < len(data)]] = False
+    peak &= ~again
     edges = np.union1d(np.flatnonzero(peak) + 1, starts)
     edges = edges[edges <= len(data)]
     return edges[:-1], edges[1:]
