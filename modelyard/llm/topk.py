@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from modelyard.llm.tables import saved
 from modelyard.tables import read_table
 
 SCALE = 1024
@@ -125,16 +126,17 @@ def top_k(df: DataFrame, queries: DataFrame, id_col: str, vector_col: str, k: in
 
     Result: query_id, rank (from 1), vec_id, score; ties go to the smaller id.  A query
     never finds its own id.  Other columns of the inputs are ignored; an empty input
-    gives an empty result; repeated rows each count as a row.  Blocks of vectors meet
+    gives an empty result; repeated rows each count as a row, and repeated queries each get their own list.  Blocks of vectors meet
     blocks of queries by an ordinary join on their block keys, so neither side has to
     fit into one task.
     """
-    rows, asked = integer_vectors(df, id_col, vector_col), integer_vectors(queries, id_col, vector_col)
+    rows = integer_vectors(df, id_col, vector_col)
+    asked = saved(integer_vectors(queries, id_col, vector_col).withColumn("row", F.monotonically_increasing_id()), "queries")
     n_blocks = max(1, -(-asked.count() // query_block))
     left = rows.mapInArrow(_pack, _BLOCK_SCHEMA).withColumn("salt", F.pmod(F.xxhash64("first", "n"), F.lit(SPREAD))) \
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    right = (asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int").alias("block"))
-             .agg(F.collect_list("id").alias("q_ids"), F.collect_list("v").alias("q_vectors"))
+    right = (asked.groupBy(F.pmod(F.xxhash64("row"), F.lit(n_blocks)).cast("int").alias("block"))
+             .agg(F.collect_list("id").alias("q_ids"), F.collect_list("row").alias("q_rows"), F.collect_list("v").alias("q_vectors"))
              .withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long")))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,14 +145,14 @@ def top_k(df: DataFrame, queries: DataFrame, id_col: str, vector_col: str, k: in
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
                 ids = np.frombuffer(row["ids"].as_py(), dtype=np.int64)
                 x = np.frombuffer(row["values"].as_py(), dtype=np.int64).reshape(row["n"].as_py(), row["width"].as_py())
-                q_ids = row["q_ids"].values.to_numpy().astype(np.int64)
+                q_ids, q_rows = (row[name].values.to_numpy().astype(np.int64) for name in ("q_ids", "q_rows"))
                 at, found, score = search_block(q_ids, _matrix(row["q_vectors"].values), ids, x, k)
-                yield pa.record_batch([pa.array(q_ids[at]), pa.array(found), pa.array(score)],
-                                      names=["query_id", "vec_id", "score"])
+                yield pa.record_batch([pa.array(q_rows[at]), pa.array(q_ids[at]), pa.array(found), pa.array(score)],
+                                      names=["row", "query_id", "vec_id", "score"])
 
-    found = left.join(right, ["block", "salt"]).select("n", "width", "ids", "values", "q_ids", "q_vectors") \
-        .mapInArrow(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("vec_id"))
+    found = left.join(right, ["block", "salt"]).select("n", "width", "ids", "values", "q_ids", "q_rows", "q_vectors") \
+        .mapInArrow(search, "row long, query_id long, vec_id long, score long")
+    order = Window.partitionBy("row").orderBy(F.desc("score"), F.asc("vec_id"))
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
