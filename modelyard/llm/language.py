@@ -31,8 +31,8 @@ UNKNOWN = "und"
 GRAMS = 1 << 13
 # Neighbouring triples share letters, so each one counts for a third.
 GRAM_WEIGHT = 1 / 3
-# A language needs this share of all declarations to get a model; that bounds their number by 200.
-LEAST_DECLARED = 0.005
+# A language gets a model once so many rows declare it, however large the table is.
+LEAST_DECLARED = 5
 LEAST_SUFFIX = 0.001
 CLEAR = 0.99
 HOST_STRENGTH = 5.0
@@ -135,8 +135,7 @@ def identify(df: DataFrame, id_col: str, text: Column, declared: Column, suffix:
         F.lower(host if host is not None else none).alias("host"),
         F.lower(domain if domain is not None else none).alias("domain"))
     counted = rows.filter("declared != ''").groupBy("declared").count()
-    total = counted.agg(F.sum("count")).first()[0] or 0
-    languages = sorted(r["declared"] for r in counted.filter(F.col("count") >= LEAST_DECLARED * total).collect())
+    languages = sorted(r["declared"] for r in counted.filter(F.col("count") >= LEAST_DECLARED).collect())
     if not languages:
         return rows.select(F.col("id").alias(id_col), F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("probability"),
                            F.lit(UNKNOWN).alias("text_lang"))
