@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.byteblocks import BYTE_CODES, SPACE_BYTES, mix, range_hashes, text_blocks, word_ranges
 from modelyard.llm.components import components
-from modelyard.llm.tables import batches_of, pick_ids, saved
+from modelyard.llm.tables import batches_of, pick_ids, saved, temporary
 from modelyard.tables import read_table
 
 WORDS = 3
@@ -171,17 +171,17 @@ def class_links(classes: DataFrame, texts: DataFrame, words: int, percent: int)
             .select(F.col("rep").alias("id")))
 
     # All shingles of the remaining classes, rare ones first; those without a partner are only counted.
-    members = saved(_members(pick_ids(texts, left, "id"), words), "members")
-    common = (members.groupBy("s").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("df"))
-              .filter("a < b").select("s", "df"))
-    sets = (members.join(common, "s").groupBy("id", "n").agg(F.sort_array(F.collect_set(F.struct("df", "s"))).alias("m"))
-            .withColumn("dead", F.col("n") - F.size("m")).filter(F.col("dead") <= may_differ))
-    prefix = may_differ + 1 - F.col("dead")
-    cost = F.aggregate(F.slice("m", 1, F.greatest(prefix, F.lit(1)).cast("int")), F.lit(0).cast("long"), lambda c, m: c + m["df"])
-    grown = F.floor(cost / CHEAP_CANDIDATES)
-    sets = saved(sets.withColumn("matches", F.least(F.lit(1) + grown, F.lit(MOST_MATCHES), _least_of(F.col("n"), percent)))
-                 .select("id", "n", "dead", "matches", F.transform("m", lambda m: m["s"]).alias("members"),
-                         prefix.cast("int").alias("reach")), "sets")
+    with temporary(_members(pick_ids(texts, left, "id"), words), "members") as members:
+        # A class has each of its shingles once, so a shingle's rows are its classes (or more, where an id is repeated).
+        common = members.groupBy("s").agg(F.count("*").alias("df")).filter("df > 1")
+        sets = (members.join(common, "s").groupBy("id", "n").agg(F.sort_array(F.collect_set(F.struct("df", "s"))).alias("m"))
+                .withColumn("dead", F.col("n") - F.size("m")).filter(F.col("dead") <= may_differ))
+        prefix = may_differ + 1 - F.col("dead")
+        cost = F.aggregate(F.slice("m", 1, F.greatest(prefix, F.lit(1)).cast("int")), F.lit(0).cast("long"), lambda c, m: c + m["df"])
+        grown = F.floor(cost / CHEAP_CANDIDATES)
+        sets = saved(sets.withColumn("matches", F.least(F.lit(1) + grown, F.lit(MOST_MATCHES), _least_of(F.col("n"), percent)))
+                     .select("id", "n", "dead", "matches", F.transform("m", lambda m: m["s"]).alias("members"),
+                             prefix.cast("int").alias("reach")), "sets")
     posted = sets.select("id", "n", "dead", F.explode(F.slice("members", 1, F.col("reach"))).alias("s"))
 
     near = Window.partitionBy("s").orderBy("dead", "n", "id")
