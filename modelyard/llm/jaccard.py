@@ -9,19 +9,23 @@ as many more of them before it is verified.
 The work narrows in steps, each exact:
 
 1. Documents with equal sets become one class.
-2. A shingle that only one class has is dead: it can't be shared.  A class with more dead shingles
-   than the threshold lets two sets differ by has no links.  A part of all shingles, chosen by hash,
-   already rules out most classes; the rest are then looked at in full.
-3. Prefixes of the remaining classes give candidates.  First only neighbours in each shingle's list
-   are verified, then each class against the plainest one of the list.  Classes that these links
-   already connect need no further check against each other, so large groups of copies don't produce
-   all their pairs; all other candidates are verified.
-4. Links become connected components.
+2. Any order serves, as long as all sets keep to it.  So only shingles whose hash is below a bound
+   are counted: they come first, rare ones before common ones, and all others follow by hash.  The
+   bound leaves a set somewhat more counted shingles than its prefix needs, and the rest of the
+   set never has to travel.
+3. A counted shingle that only one class has is dead: it can't be shared.  A class with more dead
+   shingles than the threshold lets two sets differ by has no links.
+4. Prefixes of the remaining classes give candidates.  First each class is verified against its closest
+   neighbour in the shingles' lists, then against the plainest one of each list.  Classes that these
+   links already connect need no further check against each other, so large groups of copies don't
+   produce all their pairs; all other candidates are verified.  Pairs that already differ too much in
+   short forms of their shingles drop out; only for the others are whole sets compared.
+5. Links become connected components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +39,19 @@ from modelyard.tables import read_table
 
 WORDS = 3
 PERCENT = 90
-# The share of shingles that is looked at first, as a multiple of the share by which similar sets may differ.
-FIRST_LOOK = 1.6
+# The share of shingles that is counted, as a multiple of the share by which similar sets may differ.
+COUNTED = 1.6
+# Sets with few counted shingles have so many others ready for a longer prefix.
+SPARE = 8
+# Place in the order of shingles that are not counted.
+LAST = 2 ** 62
 # A prefix grows by one member for each so many candidates that its members are expected to bring.
 CHEAP_CANDIDATES = 32
 MOST_MATCHES = 64
 # Texts that a Python worker holds at a time.
 BATCH_TEXTS = 1000
 
-# The first look drops so many bits of each shingle's hash: shingles that then coincide only count as shared.
+# The first count drops so many bits of each shingle's hash: shingles that then coincide only count as shared.
 SHORTER = np.uint64(16)
 
 _IS_WORD = ~np.isin(np.arange(256), SPACE_BYTES)
@@ -79,54 +87,67 @@ def shingle_sets(column: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
                 yield np.zeros(0, dtype=np.uint64)
 
 
-def _summaries(df: DataFrame, words: int) -> DataFrame:
-    """Per row: id, n (set size) and two digests of the set."""
+def _bound(percent: int) -> np.uint64:
+    """Shingles with a hash below this one are counted."""
+    return np.uint64(min(int(COUNTED * (100 - percent) / 100 * 2.0 ** 64), 2 ** 64 - 2 ** 12))
+
+
+def _summaries(df: DataFrame, words: int, bound: np.uint64) -> DataFrame:
+    """Per row: id, n (set size), counted (how many of them are counted) and two digests of the set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, one, two = [], [], []
+            n, counted, one, two = [], [], [], []
             for s in shingle_sets(batch.column(1), words):
                 n.append(len(s))
+                counted.append(int(np.searchsorted(s, bound)))
                 one.append(s.sum(dtype=np.uint64))
                 two.append(mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
             yield pa.record_batch(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)),
-                 pa.array(np.array(two, np.uint64).view(np.int64))], names=["id", "n", "one", "two"])
-
-    return df.mapInArrow(run, "id long, n long, one long, two long")
+                [batch.column(0), pa.array(n, pa.int64()), pa.array(counted, pa.int64()),
+                 pa.array(np.array(one, np.uint64).view(np.int64)), pa.array(np.array(two, np.uint64).view(np.int64))],
+                names=["id", "n", "counted", "one", "two"])
 
+    return df.mapInArrow(run, "id long, n long, counted long, one long, two long")
 
-def _dead_counts(texts: DataFrame, words: int, share: float) -> DataFrame:
-    """How many shingles of the first look only one class has: one (its digest), dead."""
-    below = np.uint64(min(int(share * 2.0 ** 64), 2 ** 64 - 1))
 
+def _first_shingles(texts: DataFrame, words: int, first: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """One row per shingle that ``first`` takes of a sorted set: one (the set's digest), s."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 128):
                 sets = [s for s in shingle_sets(batch.column(1).slice(at, 128), words) if len(s)]
                 one = np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
-                few = [s[:np.searchsorted(s, below)] >> SHORTER for s in sets]
+                few = [first(s) for s in sets]
                 yield pa.record_batch([pa.array(np.repeat(one, [len(f) for f in few]).view(np.int64)),
                                        pa.array(np.concatenate([*few, np.zeros(0, np.uint64)]).view(np.int64))], names=["one", "s"])
 
-    look = texts.mapInArrow(run, "one long, s long")
+    return texts.mapInArrow(run, "one long, s long")
+
+
+def _dead_counts(texts: DataFrame, words: int, bound: np.uint64) -> DataFrame:
+    """How many counted shingles only one class has: one (its digest), dead."""
+    look = _first_shingles(texts, words, lambda s: s[:np.searchsorted(s, bound)] >> SHORTER)
     # A dead shingle's smallest and largest class are the same, which also tells whose it is.
     return (look.groupBy("s").agg(F.min("one").alias("one"), F.max("one").alias("last")).filter("one = last")
             .groupBy("one").agg(F.count("*").alias("dead")))
 
 
-def _members(df: DataFrame, words: int) -> DataFrame:
-    """One row per shingle: id, n, s."""
+def _sets(texts: DataFrame, words: int, short: bool = False) -> DataFrame:
+    """Per text: id, n, members; with ``short`` the distinct last 16 bits of the members, a quarter of their size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in range(0, batch.num_rows, 128):
-                part = batch.slice(block, 128)
+            for at in range(0, batch.num_rows, 128):
+                part = batch.slice(at, 128)
                 sets = list(shingle_sets(part.column(1), words))
-                size = np.array([len(s) for s in sets])
-                yield pa.record_batch([part.column(0).take(pa.array(np.repeat(np.arange(len(sets)), size))),
-                                       pa.array(np.repeat(size, size)), pa.array(np.concatenate(sets).view(np.int64))],
-                                      names=["id", "n", "s"])
+                n = [len(s) for s in sets]
+                if short:
+                    sets = [np.unique(s.astype(np.uint16)) for s in sets]
+                ends = np.cumsum([0, *(len(s) for s in sets)]).astype(np.int32)
+                members = np.concatenate(sets).view(np.int16 if short else np.int64)
+                yield pa.record_batch([part.column(0), pa.array(n, pa.int64()), pa.ListArray.from_arrays(ends, members)],
+                                      names=["id", "n", "members"])
 
-    return df.mapInArrow(run, "id long, n long, s long")
+    return texts.mapInArrow(run, f"id long, n long, members array<{'short' if short else 'long'}>")
 
 
 def _least_of(n: Column, percent: int) -> Column:
@@ -138,13 +159,30 @@ def _least_shared(a: Column, b: Column, percent: int) -> Column:
     return F.ceil((a + b) * percent / (100 + percent) - 1e-9)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose sets are similar enough, by counting what they share."""
-    left = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("members").alias("m_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("members").alias("m_b"))
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with n_a, n_b, m_a and m_b, the sizes and members of their sets."""
+    for x in "ab":
+        pairs = pairs.join(sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("members").alias(f"m_{x}")), x)
+    return pairs
+
+
+def _possible(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that don't differ too much in the short forms of their members; with the number they share.
+
+    Different members may have the same short form, so sets differ by no less than their short forms do.
+    """
+    least = _least_shared(F.col("n_a"), F.col("n_b"), percent)
+    return (_with_sets(pairs, outlines).withColumn("common", F.size(F.array_intersect("m_a", "m_b")))
+            .filter((F.size("m_a") - F.col("common") <= F.col("n_a") - least)
+                    & (F.size("m_b") - F.col("common") <= F.col("n_b") - least)).select("a", "b", "common"))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) whose whole sets are similar enough, by counting what they share."""
+    pairs = saved(pairs.select("a", "b"), "possible_pairs")
+    whole = _sets(pick_ids(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), "id"), words)
     shared = F.size(F.array_intersect("m_a", "m_b"))
-    return pairs.join(left, "a").join(right, "b").filter(
-        shared * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b")
+    return _with_sets(pairs, whole).filter(shared * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b")
 
 
 def _unordered(pairs: DataFrame) -> DataFrame:
@@ -163,37 +201,47 @@ def _lists_to_join(posted: DataFrame, joined: DataFrame) -> DataFrame:
 def class_links(classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Components of the classes that have links: node, component.
 
-    ``classes`` has rep (the smallest id), n and one (the set's digest); ``texts`` has id and text.
+    ``classes`` has rep (the smallest id), n, counted and one (the set's digest); ``texts`` has id and text.
     """
+    bound = _bound(percent)
     may_differ = F.col("n") - _least_of(F.col("n"), percent)
-    dead = _dead_counts(texts, words, FIRST_LOOK * (100 - percent) / 100)
-    left = (classes.join(dead, "one", "left").filter(F.coalesce("dead", F.lit(0)) <= may_differ)
-            .select(F.col("rep").alias("id")))
-
-    # All shingles of the remaining classes, rare ones first; those without a partner are only counted.
-    with temporary(_members(pick_ids(texts, left, "id"), words), "members") as members:
-        # A class has each of its shingles once, so a shingle's rows are its classes (or more, where an id is repeated).
-        common = members.groupBy("s").agg(F.count("*").alias("df")).filter("df > 1")
-        sets = (members.join(common, "s").groupBy("id", "n").agg(F.sort_array(F.collect_set(F.struct("df", "s"))).alias("m"))
-                .withColumn("dead", F.col("n") - F.size("m")).filter(F.col("dead") <= may_differ))
-        prefix = may_differ + 1 - F.col("dead")
-        cost = F.aggregate(F.slice("m", 1, F.greatest(prefix, F.lit(1)).cast("int")), F.lit(0).cast("long"), lambda c, m: c + m["df"])
-        grown = F.floor(cost / CHEAP_CANDIDATES)
-        sets = saved(sets.withColumn("matches", F.least(F.lit(1) + grown, F.lit(MOST_MATCHES), _least_of(F.col("n"), percent)))
-                     .select("id", "n", "dead", "matches", F.transform("m", lambda m: m["s"]).alias("members"),
-                             prefix.cast("int").alias("reach")), "sets")
+    dead = _dead_counts(texts, words, bound)
+    left = saved(classes.join(dead, "one", "left").filter(F.coalesce("dead", F.lit(0)) <= may_differ)
+                 .select(F.col("rep").alias("id"), "n", "counted", "one"), "open_classes")
+
+    def first(s: np.ndarray) -> np.ndarray:
+        """The counted shingles, and as many others as the prefix may need; halved, so that they stay positive."""
+        return s[:max(np.searchsorted(s, bound), len(s) * (100 - percent) // 100 + 1 + SPARE)] >> np.uint64(1)
+
+    # Without a partner among the remaining classes a counted shingle is dead; others may have partners that don't show it.
+    is_counted = F.col("s") < int(bound >> np.uint64(1))
+    with temporary(_first_shingles(pick_ids(texts, left, "id"), words, first), "first_shingles") as shown:
+        common = shown.groupBy("s").agg(F.count("*").alias("df")).filter((F.col("df") > 1) | ~is_counted)
+        place = F.when(is_counted, F.col("df")).otherwise(LAST)
+        sets = (shown.join(common, "s").groupBy("one").agg(F.sort_array(F.collect_set(F.struct(place.alias("place"), "s", "df"))).alias("m"))
+                .join(left, "one")
+                .withColumn("dead", F.col("counted") - F.size(F.filter("m", lambda m: m["place"] < LAST)))
+                .filter(F.col("dead") <= may_differ))
+        reach = may_differ + 1 - F.col("dead")
+        cost = F.aggregate(F.slice("m", 1, reach.cast("int")), F.lit(0).cast("long"), lambda c, m: c + m["df"])
+        matches = F.least(F.lit(1) + F.floor(cost / CHEAP_CANDIDATES), F.lit(MOST_MATCHES), _least_of(F.col("n"), percent),
+                          F.size("m") - reach + 1)
+        sets = saved(sets.select("id", "n", "counted", "dead", matches.alias("matches"), reach.cast("int").alias("reach"),
+                                 F.transform("m", lambda m: m["s"]).alias("members")), "sets")
+    outlines = saved(_sets(pick_ids(texts, sets, "id"), words, short=True), "outlines")
     posted = sets.select("id", "n", "dead", F.explode(F.slice("members", 1, F.col("reach"))).alias("s"))
 
     near = Window.partitionBy("s").orderBy("dead", "n", "id")
-    neighbours = posted.select(F.lag("id").over(near).alias("a"), F.col("id").alias("b")).filter("a is not null")
-    links = saved(_verified(_unordered(neighbours), sets, percent), "neighbour_links")
+    neighbours = posted.select(F.lag("id").over(near).alias("a"), F.col("id").alias("b")).filter("a <> b").distinct()
+    closest = _possible(neighbours, outlines, percent).groupBy("b").agg(F.max_by("a", F.struct("common", "a")).alias("a"))
+    links = saved(_verified(closest, texts, words, percent), "neighbour_links")
 
     # Copies that were changed in different places may not resemble each other, but do resemble the plainest one.
     open_lists = saved(_lists_to_join(posted, components(links)), "open_lists")
     plainest = open_lists.groupBy("s").agg(F.min(F.struct("dead", "id", "component")).alias("first"))
     to_plainest = (open_lists.join(plainest, "s").filter("first.component <> component")
                    .select(F.col("first.id").alias("a"), F.col("id").alias("b")))
-    links = saved(links.union(_verified(_unordered(to_plainest), sets, percent)), "plainest_links")
+    links = saved(links.union(_verified(_possible(_unordered(to_plainest), outlines, percent), texts, words, percent)), "plainest_links")
     open_lists = _lists_to_join(open_lists.drop("component"), components(links)).select("id", "s", "component")
 
     # Similar sets meet in a member of their shortest prefixes; the longer ones are compared when they do.
@@ -213,7 +261,7 @@ def class_links(classes: DataFrame, texts: DataFrame, words: int, percent: int)
     # A pair meets in the list of every member that both prefixes hold; it is taken from the first one only.
     pairs = (x.join(y, (F.col("x.s") == F.col("y.s")) & able & (F.size(common) >= needed) & (F.get(common, F.lit(0)) == F.col("x.s")))
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
-    return components(links.union(_verified(saved(pairs, "candidates"), sets, percent)))
+    return components(links.union(_verified(_possible(saved(pairs, "candidates"), outlines, percent), texts, words, percent)))
 
 
 def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
@@ -232,11 +280,11 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def _groups(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Set size and group of every text: id, n_shingles, component_id."""
-    summaries = saved(_summaries(texts, words), "set_summaries")
+    summaries = saved(_summaries(texts, words, _bound(percent)), "set_summaries")
     known = summaries.filter("id is not null and n > 0")
     key = ["n", "one", "two"]
-    classes = saved(known.groupBy(*key).agg(F.min("id").alias("rep")), "set_classes")
-    linked = class_links(classes.select("rep", "n", "one"), texts.filter("id is not null"), words, percent)
+    classes = saved(known.groupBy(*key).agg(F.min("id").alias("rep"), F.min("counted").alias("counted")), "set_classes")
+    linked = class_links(classes.select("rep", "n", "counted", "one"), texts.filter("id is not null"), words, percent)
     groups = classes.join(linked, F.col("rep") == F.col("node"), "left").select(
         *[F.col(k).alias(f"_{k}") for k in key], F.coalesce("component", "rep").alias("component_id"))
     same = [F.col(k) == F.col(f"_{k}") for k in key]
