@@ -229,39 +229,35 @@ def class_links(classes: DataFrame, texts: DataFrame, words: int, percent: int)
         sets = saved(sets.select("id", "n", "counted", "dead", matches.alias("matches"), reach.cast("int").alias("reach"),
                                  F.transform("m", lambda m: m["s"]).alias("members")), "sets")
     outlines = saved(_sets(pick_ids(texts, sets, "id"), words, short=True), "outlines")
-    posted = sets.select("id", "n", "dead", F.explode(F.slice("members", 1, F.col("reach"))).alias("s"))
+    prefix = F.slice("members", 1, (F.col("reach") + F.col("matches") - 1).cast("int"))
+    posted = sets.select("id", "n", "dead", "matches", "reach", F.posexplode(prefix).alias("place", "s"))
 
     near = Window.partitionBy("s").orderBy("dead", "n", "id")
-    neighbours = posted.select(F.lag("id").over(near).alias("a"), F.col("id").alias("b")).filter("a <> b").distinct()
+    neighbours = posted.filter("place < reach").select(F.lag("id").over(near).alias("a"), F.col("id").alias("b")).filter("a <> b").distinct()
     closest = _possible(neighbours, outlines, percent).groupBy("b").agg(F.max_by("a", F.struct("common", "a")).alias("a"))
     links = saved(_verified(closest, texts, words, percent), "neighbour_links")
 
     # Copies that were changed in different places may not resemble each other, but do resemble the plainest one.
     open_lists = saved(_lists_to_join(posted, components(links)), "open_lists")
-    plainest = open_lists.groupBy("s").agg(F.min(F.struct("dead", "id", "component")).alias("first"))
-    to_plainest = (open_lists.join(plainest, "s").filter("first.component <> component")
+    shortest = open_lists.filter("place < reach")
+    plainest = shortest.groupBy("s").agg(F.min(F.struct("dead", "id", "component")).alias("first"))
+    to_plainest = (shortest.join(plainest, "s").filter("first.component <> component")
                    .select(F.col("first.id").alias("a"), F.col("id").alias("b")))
     links = saved(links.union(_verified(_possible(_unordered(to_plainest), outlines, percent), texts, words, percent)), "plainest_links")
-    open_lists = _lists_to_join(open_lists.drop("component"), components(links)).select("id", "s", "component")
 
-    # Similar sets meet in a member of their shortest prefixes; the longer ones are compared when they do.
-    prefixes = sets.select("id", "n", "dead", "matches",
-                           F.slice("members", 1, (F.col("reach") + F.col("matches") - 1).cast("int")).alias("prefix"))
-    posted = saved(open_lists.join(prefixes, "id"), "postings")
+    posted = saved(_lists_to_join(open_lists.drop("component"), components(links)), "postings")
     x, y = posted.alias("x"), posted.alias("y")
     n_x, n_y = F.col("x.n"), F.col("y.n")
     shared = _least_shared(n_x, n_y, percent)
     needed = F.least("x.matches", "y.matches")
     # Both sets leave out at most so many members; the needed matches stand among that many first ones and themselves.
     spare_x, spare_y = n_x - shared - F.col("x.dead"), n_y - shared - F.col("y.dead")
-    common = F.array_intersect(F.slice("x.prefix", 1, (F.greatest(spare_x, F.lit(0)) + needed).cast("int")),
-                               F.slice("y.prefix", 1, (F.greatest(spare_y, F.lit(0)) + needed).cast("int")))
-    able = ((F.col("x.component") < F.col("y.component")) & (F.least(n_x, n_y) * 100 >= F.greatest(n_x, n_y) * percent)
-            & (spare_x >= 0) & (spare_y >= 0))
-    # A pair meets in the list of every member that both prefixes hold; it is taken from the first one only.
-    pairs = (x.join(y, (F.col("x.s") == F.col("y.s")) & able & (F.size(common) >= needed) & (F.get(common, F.lit(0)) == F.col("x.s")))
-             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
-    return components(links.union(_verified(_possible(saved(pairs, "candidates"), outlines, percent), texts, words, percent)))
+    able = ((F.col("x.component") < F.col("y.component")) & (spare_x >= 0) & (spare_y >= 0)
+            & (F.col("x.place") < spare_x + needed) & (F.col("y.place") < spare_y + needed))
+    pairs = (x.join(y, (F.col("x.s") == F.col("y.s")) & able)
+             .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(F.count("*").alias("met"), F.min(needed).alias("needed"))
+             .filter("met >= needed"))
+    return components(links.union(_verified(_possible(pairs.select("a", "b"), outlines, percent), texts, words, percent)))
 
 
 def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
