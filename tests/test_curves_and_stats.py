@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelyard.functions.distributions import ks_2samp_exact_p, t_ppf, t_two_sided_p
+from modelyard.functions.keyed_random import partly_null_uniforms, uniform
 from modelyard.operators.curves import auc_of
+from modelyard.operators.grouped_auc import grouped_auc
 from modelyard.operators.rankcorr import kendall_tau_b, signed_pairs
 from modelyard.operators.stats import two_sample
 
@@ -90,3 +92,27 @@ def test_kendall_tau_b_matches_all_pairs_of_rows(spark, strip_rows):
     got = {(r.feature_a, r.feature_b): r.kendall for r in kendall_tau_b(df, list(columns), strip_rows=strip_rows).collect()}
     for a, b in itertools.permutations(columns, 2):
         assert got.get((a, b)) == pytest.approx(expected_tau(columns[a], columns[b]), abs=1e-12), (a, b)
+
+
+@pytest.mark.parametrize("held_counts", [40, 1_000_000])
+def test_grouped_auc_equals_pair_count_of_each_replicate(spark, held_counts):
+    rng = random.Random(5)
+    rows = [([rng.choice([None, 1.0, -0.0, 0.0, float("inf"), rng.gauss(0, 1)]), rng.gauss(0, 1)], rng.choice([0, 1, 1, None]),
+             [rng.randint(0, 3) for _ in range(3)]) for _ in range(200)]
+    df = spark.createDataFrame(rows, "values array<double>, label int, weights array<int>")
+    got = grouped_auc(df, lambda part: part.withColumn("first", F.lit(4)), 3, below=[0.0], held_counts=held_counts).collect()
+    assert sorted((r.group, r.replicate) for r in got) == [(g, r) for g in (4, 5) for r in range(3)]
+    for row in got:
+        pos, neg = ([(v[row.group - 4], w[row.replicate]) for v, y, w in rows if y == label and v[row.group - 4] is not None]
+                    for label in (1, 0))
+        wins = sum(v * w * (1.0 if p > q else 0.5 if p == q else 0.0) for p, v in pos for q, w in neg)
+        assert (row.n_pos, row.n_neg) == (sum(w for _, w in pos), sum(w for _, w in neg))
+        assert row.auc == pytest.approx(wins / (row.n_pos * row.n_neg), abs=1e-12)
+        assert row.pos_below == [sum(w for p, w in pos if p < 0)]
+
+
+def test_partly_null_draws_equal_the_single_ones(spark):
+    keys = spark.createDataFrame([(5,), (123456789012,), (None,)], "k long")
+    single = [F.when(uniform(3, "null", F.lit(i), F.col("k")) >= i / 40, uniform(3, F.lit(i), F.col("k"))) for i in range(20)]
+    rows = keys.select(partly_null_uniforms(20, 3, F.col("k")).alias("got"), F.array(*single).alias("want")).collect()
+    assert all(r.got == r.want for r in rows) and any(None in r.got for r in rows)
