@@ -1,8 +1,8 @@
 """Benchmark items that stand in the corpus, word for word or paraphrased.
 
 Passages are windows of words with TF-IDF weights, compared with the items in a latent space.
-The space comes from a randomised singular value decomposition of the items and a bounded sample
-of corpus passages, computed over the cluster.  Every window of every text is searched: windows
+The space comes from a randomised singular value decomposition of the items and all passages of the
+corpus, computed over the cluster.  Every window of every text is searched: windows
 whose weight lies mostly on words that no item has cannot reach the cosine threshold and are
 skipped, the others are compared with all items of about their length.  Candidates must then share
 a long common subsequence of words with the item, and with its answer: the sentence that ends it.
@@ -16,24 +16,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.llm.byteblocks import BYTE_CODES, Block, mix, range_hashes, text_blocks, word_ranges
-from modelyard.llm.tables import saved
+from modelyard.llm.byteblocks import BYTE_CODES, Block, range_hashes, text_blocks, word_ranges
+from modelyard.llm.tables import temporary
 from modelyard.tables import read_table
 
 # Items with fewer words can't be told from chance and are never reported.
 LEAST_WORDS = 8
 RANK = 64
-# Corpus passages that the latent space is fitted on, besides all items.
-SAMPLE_PASSAGES = 20_000
 LEAST_COSINE = 0.75
 LEAST_COMMON = 0.7
 LEAST_ANSWER = 0.5
 STRIDE = 3
 # Windows whose latent vectors are held at a time.
 PART_WINDOWS = 4096
+# Passages that are multiplied at a time.
+PART_PASSAGES = 1000
 # Texts are searched in larger blocks than they are read in elsewhere: each block costs one pass per window length.
 SEARCH_BYTES = 1 << 20
 # Items are searched in blocks of this many, so what is broadcast does not grow with the benchmark.
@@ -126,21 +127,20 @@ def _positions(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[at] == hashes, at, len(vocabulary))
 
 
-def sampled_passages(texts: DataFrame, vocabulary: np.ndarray, n_words: float, length: int) -> DataFrame:
-    """About ``SAMPLE_PASSAGES`` passages, chosen by hash, as places in the vocabulary."""
-    rate = min(1.0, SAMPLE_PASSAGES * length / max(1.0, n_words))
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def corpus_passages(texts: DataFrame, vocabulary: np.ndarray, length: int) -> DataFrame:
+    """Every text cut into passages of ``length`` words, as places in the vocabulary; words outside it are left out."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(0)):
-                hashes, _ = word_hashes(block)
-                first = np.arange(0, len(hashes), length)
-                first = first[(mix(hashes[first]) >> np.uint64(11)).astype(np.float64) < rate * 2.0 ** 53]
-                found = [_positions(vocabulary, hashes[i:i + length]) for i in first]
-                yield pa.record_batch([pa.array([f[f < len(vocabulary)].tolist() for f in found], pa.list_(pa.int32()))],
-                                      names=["words"])
+                hashes, rows = word_hashes(block)
+                at = _positions(vocabulary, hashes)
+                starts = np.concatenate([np.arange(a, b, length) for a, b in zip(rows[:-1], rows[1:])] or [[]]).astype(np.int64)
+                known = np.concatenate([[0], np.cumsum(at < len(vocabulary))])
+                first = np.append(known[starts], known[-1]).astype(np.int32)
+                words = pa.ListArray.from_arrays(pa.array(first), pa.array(at[at < len(vocabulary)].astype(np.int32)))
+                yield pa.record_batch([words], names=["words"])
 
-    return texts.mapInArrow(choose, "words array<int>")
+    return texts.mapInArrow(cut, "words array<int>").filter(F.size("words") > 0)
 
 
 def latent_basis(passages: DataFrame, items: np.ndarray, weights: np.ndarray, rank: int) -> np.ndarray:
@@ -158,10 +158,15 @@ def latent_basis(passages: DataFrame, items: np.ndarray, weights: np.ndarray, ra
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out = np.zeros((n, rank), dtype=np.float64)
             for batch in batches:
-                for words in batch.column(0).to_pylist():
-                    if words:
-                        row = weighted[words].sum(axis=0)
-                        np.add.at(out, words, row / max(1.0, float((weights[words] ** 2).sum())))
+                for part in range(0, batch.num_rows, PART_PASSAGES):
+                    lists = batch.column(0).slice(part, PART_PASSAGES)
+                    words, sizes = lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy()
+                    first = np.cumsum(sizes) - sizes
+                    rows = np.add.reduceat(weighted[words], first, axis=0)
+                    rows /= np.maximum(1.0, np.add.reduceat(weights[words] ** 2, first))[:, None]
+                    order = np.argsort(words, kind="stable")
+                    starts = np.flatnonzero(np.diff(words[order], prepend=-1))
+                    out[words[order[starts]]] += np.add.reduceat(rows[np.repeat(np.arange(len(sizes)), sizes)[order]], starts, axis=0)
             used = np.flatnonzero(np.abs(out).sum(axis=1))
             yield pa.record_batch([pa.array(used.astype(np.int32)), *[pa.array(out[used, i]) for i in range(rank)]],
                                   names=["word", *[f"y{i}" for i in range(rank)]])
@@ -179,8 +184,7 @@ def latent_basis(passages: DataFrame, items: np.ndarray, weights: np.ndarray, ra
 
 def build_index(texts: DataFrame, items: list[Item], counts: np.ndarray) -> Index:
     """Word weights and latent space for a block of items; ``texts`` is the whole corpus."""
-    total = counts.sum()
-    cell_weights = np.log((total + CELLS) / (counts + 1.0))
+    cell_weights = np.log((counts.sum() + CELLS) / (counts + 1.0))
     vocabulary = np.unique(np.concatenate([i.words for i in items]))
     weights = cell_weights[_cells(vocabulary)]
     matrix = np.zeros((len(items), len(vocabulary)))
@@ -189,8 +193,8 @@ def build_index(texts: DataFrame, items: list[Item], counts: np.ndarray) -> Inde
     matrix *= weights
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     length = int(np.median([len(i.words) for i in items]))
-    passages = saved(sampled_passages(texts, vocabulary, total, length), "sampled_passages")
-    basis = latent_basis(passages, matrix, weights, RANK)
+    with temporary(corpus_passages(texts, vocabulary, length), "corpus_passages") as passages:
+        basis = latent_basis(passages, matrix, weights, RANK)
     latent = matrix @ basis
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
     # The last row stands for words that no item has.
