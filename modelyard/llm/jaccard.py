@@ -2,19 +2,17 @@
 
 Two sets that are alike enough can differ in only a few members.  So if members are put in one
 global order, rare ones first, the first few members of both sets (their prefixes) must have some in
-common.  The join adapts how long each prefix is: where the members of a document's prefix are
-common and would bring many candidates, the prefix grows by some members, and a candidate must share
-as many more of them before it is verified.
+common.
 
 The work narrows in steps, each exact:
 
 1. Documents with equal sets become one class.
-2. Any order serves, as long as all sets keep to it.  So only shingles whose hash is below a bound
-   are counted: they come first, rare ones before common ones, and all others follow by hash.  The
-   bound leaves a set somewhat more counted shingles than its prefix needs, and the rest of the
-   set never has to travel.
-3. A counted shingle that only one class has is dead: it can't be shared.  A class with more dead
-   shingles than the threshold lets two sets differ by has no links.
+2. A shingle that only one class has is dead: it can't be shared.  A class with more dead shingles than
+   the threshold lets two sets differ by has no links.  A first look at the shingles whose hash is below a
+   bound rules out most classes, so that their sets never have to travel.
+3. Of the remaining classes all shingles are counted.  That rules out more classes and puts the others'
+   shingles in order.  Text that many documents have in common then stands behind what is their own, so it
+   doesn't make candidates of them.
 4. Prefixes of the remaining classes give candidates.  First each class is verified against its closest
    neighbour in the shingles' lists, then against the plainest one of each list.  Classes that these
    links already connect need no further check against each other, so large groups of copies don't
@@ -39,15 +37,8 @@ from modelyard.tables import read_table
 
 WORDS = 3
 PERCENT = 90
-# The share of shingles that is counted, as a multiple of the share by which similar sets may differ.
+# The share of shingles in the first look, as a multiple of the share by which similar sets may differ.
 COUNTED = 1.6
-# Sets with few counted shingles have so many others ready for a longer prefix.
-SPARE = 8
-# Place in the order of shingles that are not counted.
-LAST = 2 ** 62
-# A prefix grows by one member for each so many candidates that its members are expected to bring.
-CHEAP_CANDIDATES = 32
-MOST_MATCHES = 64
 # Texts that a Python worker holds at a time.
 BATCH_TEXTS = 1000
 
@@ -88,26 +79,25 @@ def shingle_sets(column: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
 
 
 def _bound(percent: int) -> np.uint64:
-    """Shingles with a hash below this one are counted."""
+    """Shingles with a hash below this one are in the first look."""
     return np.uint64(min(int(COUNTED * (100 - percent) / 100 * 2.0 ** 64), 2 ** 64 - 2 ** 12))
 
 
-def _summaries(df: DataFrame, words: int, bound: np.uint64) -> DataFrame:
-    """Per row: id, n (set size), counted (how many of them are counted) and two digests of the set."""
+def _summaries(df: DataFrame, words: int) -> DataFrame:
+    """Per row: id, n (set size) and two digests of the set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, counted, one, two = [], [], [], []
+            n, one, two = [], [], []
             for s in shingle_sets(batch.column(1), words):
                 n.append(len(s))
-                counted.append(int(np.searchsorted(s, bound)))
                 one.append(s.sum(dtype=np.uint64))
                 two.append(mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
             yield pa.record_batch(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(counted, pa.int64()),
+                [batch.column(0), pa.array(n, pa.int64()),
                  pa.array(np.array(one, np.uint64).view(np.int64)), pa.array(np.array(two, np.uint64).view(np.int64))],
-                names=["id", "n", "counted", "one", "two"])
+                names=["id", "n", "one", "two"])
 
-    return df.mapInArrow(run, "id long, n long, counted long, one long, two long")
+    return df.mapInArrow(run, "id long, n long, one long, two long")
 
 
 def _first_shingles(texts: DataFrame, words: int, first: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -125,7 +115,7 @@ def _first_shingles(texts: DataFrame, words: int, first: Callable[[np.ndarray],
 
 
 def _dead_counts(texts: DataFrame, words: int, bound: np.uint64) -> DataFrame:
-    """How many counted shingles only one class has: one (its digest), dead."""
+    """How many shingles of the first look only one class has: one (its digest), dead."""
     look = _first_shingles(texts, words, lambda s: s[:np.searchsorted(s, bound)] >> SHORTER)
     # A dead shingle's smallest and largest class are the same, which also tells whose it is.
     return (look.groupBy("s").agg(F.min("one").alias("one"), F.max("one").alias("last")).filter("one = last")
@@ -201,47 +191,32 @@ def _lists_to_join(posted: DataFrame, joined: DataFrame) -> DataFrame:
 def class_links(classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Components of the classes that have links: node, component.
 
-    ``classes`` has rep (the smallest id), n, counted and one (the set's digest); ``texts`` has id and text.
+    ``classes`` has rep (the smallest id), n and one (the set's digest); ``texts`` has id and text.
     """
     bound = _bound(percent)
     may_differ = F.col("n") - _least_of(F.col("n"), percent)
     dead = _dead_counts(texts, words, bound)
     left = saved(classes.join(dead, "one", "left").filter(F.coalesce("dead", F.lit(0)) <= may_differ)
-                 .select(F.col("rep").alias("id"), "n", "counted", "one"), "open_classes")
-
-    def first(s: np.ndarray) -> np.ndarray:
-        """The counted shingles, and as many others as the prefix may need; halved, so that they stay positive."""
-        return s[:max(np.searchsorted(s, bound), len(s) * (100 - percent) // 100 + 1 + SPARE)] >> np.uint64(1)
-
-    # Without a partner among the remaining classes a counted shingle is dead; others may have partners that don't show it.
-    is_counted = F.col("s") < int(bound >> np.uint64(1))
-    with temporary(_first_shingles(pick_ids(texts, left, "id"), words, first), "first_shingles") as shown:
-        common = shown.groupBy("s").agg(F.count("*").alias("df")).filter((F.col("df") > 1) | ~is_counted)
-        place = F.when(is_counted, F.col("df")).otherwise(LAST)
-        sets = (shown.join(common, "s").groupBy("one").agg(F.sort_array(F.collect_set(F.struct(place.alias("place"), "s", "df"))).alias("m"))
-                .join(left, "one")
-                .withColumn("dead", F.col("counted") - F.size(F.filter("m", lambda m: m["place"] < LAST)))
-                .filter(F.col("dead") <= may_differ))
-        reach = may_differ + 1 - F.col("dead")
-        cost = F.aggregate(F.slice("m", 1, reach.cast("int")), F.lit(0).cast("long"), lambda c, m: c + m["df"])
-        matches = F.least(F.lit(1) + F.floor(cost / CHEAP_CANDIDATES), F.lit(MOST_MATCHES), _least_of(F.col("n"), percent),
-                          F.size("m") - reach + 1)
-        sets = saved(sets.select("id", "n", "counted", "dead", matches.alias("matches"), reach.cast("int").alias("reach"),
-                                 F.transform("m", lambda m: m["s"]).alias("members")), "sets")
+                 .select(F.col("rep").alias("id"), "n", "one"), "open_classes")
+
+    with temporary(_first_shingles(pick_ids(texts, left, "id"), words, lambda s: s), "shingles") as shown:
+        shared = shown.groupBy("s").agg(F.count("*").alias("df")).filter("df > 1")
+        sets = (shown.join(shared, "s").groupBy("one").agg(F.sort_array(F.collect_set(F.struct("df", "s"))).alias("m"))
+                .join(left, "one").withColumn("dead", F.col("n") - F.size("m")).filter(F.col("dead") <= may_differ))
+        prefix = F.slice("m", 1, (may_differ + 1 - F.col("dead")).cast("int"))
+        sets = saved(sets.select("id", "n", "dead", F.transform(prefix, lambda m: m["s"]).alias("prefix")), "sets")
     outlines = saved(_sets(pick_ids(texts, sets, "id"), words, short=True), "outlines")
-    prefix = F.slice("members", 1, (F.col("reach") + F.col("matches") - 1).cast("int"))
-    posted = sets.select("id", "n", "dead", "matches", "reach", F.posexplode(prefix).alias("place", "s"))
+    posted = sets.select("id", "n", "dead", F.posexplode("prefix").alias("place", "s"))
 
     near = Window.partitionBy("s").orderBy("dead", "n", "id")
-    neighbours = posted.filter("place < reach").select(F.lag("id").over(near).alias("a"), F.col("id").alias("b")).filter("a <> b").distinct()
+    neighbours = posted.select(F.lag("id").over(near).alias("a"), F.col("id").alias("b")).filter("a <> b").distinct()
     closest = _possible(neighbours, outlines, percent).groupBy("b").agg(F.max_by("a", F.struct("common", "a")).alias("a"))
     links = saved(_verified(closest, texts, words, percent), "neighbour_links")
 
     # Copies that were changed in different places may not resemble each other, but do resemble the plainest one.
     open_lists = saved(_lists_to_join(posted, components(links)), "open_lists")
-    shortest = open_lists.filter("place < reach")
-    plainest = shortest.groupBy("s").agg(F.min(F.struct("dead", "id", "component")).alias("first"))
-    to_plainest = (shortest.join(plainest, "s").filter("first.component <> component")
+    plainest = open_lists.groupBy("s").agg(F.min(F.struct("dead", "id", "component")).alias("first"))
+    to_plainest = (open_lists.join(plainest, "s").filter("first.component <> component")
                    .select(F.col("first.id").alias("a"), F.col("id").alias("b")))
     links = saved(links.union(_verified(_possible(_unordered(to_plainest), outlines, percent), texts, words, percent)), "plainest_links")
 
@@ -249,15 +224,11 @@ def class_links(classes: DataFrame, texts: DataFrame, words: int, percent: int)
     x, y = posted.alias("x"), posted.alias("y")
     n_x, n_y = F.col("x.n"), F.col("y.n")
     shared = _least_shared(n_x, n_y, percent)
-    needed = F.least("x.matches", "y.matches")
-    # Both sets leave out at most so many members; the needed matches stand among that many first ones and themselves.
-    spare_x, spare_y = n_x - shared - F.col("x.dead"), n_y - shared - F.col("y.dead")
-    able = ((F.col("x.component") < F.col("y.component")) & (spare_x >= 0) & (spare_y >= 0)
-            & (F.col("x.place") < spare_x + needed) & (F.col("y.place") < spare_y + needed))
-    pairs = (x.join(y, (F.col("x.s") == F.col("y.s")) & able)
-             .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(F.count("*").alias("met"), F.min(needed).alias("needed"))
-             .filter("met >= needed"))
-    return components(links.union(_verified(_possible(pairs.select("a", "b"), outlines, percent), texts, words, percent)))
+    # Before the first member that both have, neither set has more members than it may leave out.
+    able = ((F.col("x.component") < F.col("y.component")) & (F.col("x.place") <= n_x - shared - F.col("x.dead"))
+            & (F.col("y.place") <= n_y - shared - F.col("y.dead")))
+    pairs = x.join(y, (F.col("x.s") == F.col("y.s")) & able).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    return components(links.union(_verified(_possible(pairs, outlines, percent), texts, words, percent)))
 
 
 def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
@@ -276,11 +247,11 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def _groups(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Set size and group of every text: id, n_shingles, component_id."""
-    summaries = saved(_summaries(texts, words, _bound(percent)), "set_summaries")
+    summaries = saved(_summaries(texts, words), "set_summaries")
     known = summaries.filter("id is not null and n > 0")
     key = ["n", "one", "two"]
-    classes = saved(known.groupBy(*key).agg(F.min("id").alias("rep"), F.min("counted").alias("counted")), "set_classes")
-    linked = class_links(classes.select("rep", "n", "counted", "one"), texts.filter("id is not null"), words, percent)
+    classes = saved(known.groupBy(*key).agg(F.min("id").alias("rep")), "set_classes")
+    linked = class_links(classes.select("rep", "n", "one"), texts.filter("id is not null"), words, percent)
     groups = classes.join(linked, F.col("rep") == F.col("node"), "left").select(
         *[F.col(k).alias(f"_{k}") for k in key], F.coalesce("component", "rep").alias("component_id"))
     same = [F.col(k) == F.col(f"_{k}") for k in key]
