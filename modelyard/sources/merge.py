@@ -74,12 +74,19 @@ class CurrentTable:
         return None if rows is None else rows.drop("_digest")
 
     def merge(self, loads: DataFrame) -> DataFrame:
-        """Merge a batch of loads; only buckets that hold one of its keys are read and rewritten."""
+        """Merge a batch of loads; only buckets for which it brings a new version are read as a whole and rewritten."""
         touched = self.current.touched(loads)
-        current, versions = merge_current(self.current.read(touched), self.versions.read(touched), loads, self.key, self.order)
-        # The stored current rows are not replaced before the versions are, so a stopped merge can simply be repeated.
-        self.versions.replace(versions, touched)
+        known = self.versions.read(touched)
+        if known is not None:
+            fresh = loads.select(self.key, row_digest(loads).alias("_digest")).join(known, [self.key, "_digest"], "left_anti")
+            touched = self.current.touched(fresh)
+            if not touched:
+                return self.read()
+            loads, known = loads.filter(self.current.bucket_of().isin(touched)), self.versions.read(touched)
+        current, versions = merge_current(self.current.read(touched), known, loads, self.key, self.order)
+        # Versions count as merged, so they are stored last: a merge that stopped before can simply be repeated.
         self.current.replace(current, touched)
+        self.versions.replace(versions, touched)
         return self.read()
 
 

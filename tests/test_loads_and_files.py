@@ -120,3 +120,29 @@ def test_calendar_periods_are_in_utc(spark):
             assert [str(d) for d in got] == ["2024-03-31", "2024-03-01", "2024-04-01", "1969-12-31"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_loads_merged_before_rewrite_nothing(spark, scratch):
+    at = dt.datetime(2024, 1, 1)
+    loads = spark.createDataFrame([(i, at, i % 3) for i in range(20)], "app_id long, loaded_at timestamp, amount int")
+    table = CurrentTable(spark, f"{scratch}/loads", "app_id", [F.col("loaded_at").desc()])
+    first = sorted(table.merge(loads).collect())
+    written = table.current.read().inputFiles()
+    assert sorted(table.merge(loads.filter("app_id < 9")).collect()) == first
+    assert table.current.read().inputFiles() == written
+    later = loads.filter("app_id = 4").withColumn("loaded_at", F.lit(at + dt.timedelta(days=1)))
+    assert [r.n_versions for r in table.merge(loads.filter("app_id < 9").union(later)).filter("app_id = 4").collect()] == [2]
+    assert table.read().count() == 20
+
+
+def test_a_stopped_merge_can_be_repeated(spark, scratch, monkeypatch):
+    at = dt.datetime(2024, 1, 1)
+    loads = spark.createDataFrame([(i % 5, at + dt.timedelta(days=i)) for i in range(20)], "app_id long, loaded_at timestamp")
+    table = CurrentTable(spark, f"{scratch}/stopped", "app_id", [F.col("loaded_at").desc()])
+    table.merge(loads.limit(5))
+    with monkeypatch.context() as patched:
+        patched.setattr(table.versions, "replace", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.merge(loads)
+    assert {(r.app_id, r.n_versions, r.loaded_at) for r in table.merge(loads).collect()} == {
+        (i, 4, at + dt.timedelta(days=15 + i)) for i in range(5)}
