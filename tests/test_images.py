@@ -9,7 +9,9 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from modelyard.plans import images
 from modelyard.sources import pixels as px
 from modelyard.sources.images import ImageDecodeError, decode_png, load_photos, map_pixels
 
@@ -100,3 +102,16 @@ def test_undecodable_images_are_left_out(spark):
     rows = [("a", px.encode_png(np.ones((2, 3, 3), np.uint8))), ("b", None), ("c", b"no")]
     df = spark.createDataFrame(rows, "image_id string, content binary")
     assert [tuple(r) for r in map_pixels(df, lambda img: (img.shape[1],), "width int").collect()] == [("a", 3)]
+
+
+def test_tensors_are_made_a_few_images_at_a_time(spark, scratch):
+    blob = px.encode_png(np.full((4, 4, 3), 7, np.uint8))
+    rows = spark.range(600).select(F.col("id").cast("string").alias("image_id"), F.lit(blob).alias("content")).coalesce(1)
+    rows.write.parquet(f"{scratch}/retina_images.parquet")
+    held = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        found = images.image_tensors(spark, scratch, size=4)
+        assert found.mapInArrow(lambda batches: (b.select(["image_id"]).slice(0, 1) for b in batches), "image_id string").count() >= 3
+        assert found.filter("size(tensor) = 48 and roundtrip_error < 1e-9").count() == 600
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", held)
